@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def _as_list(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -136,6 +138,9 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str, by: Sequ
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
     )
+    # Materialise once: positions and partition ids must agree in both uses below.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     runs = ranged.groupBy("__part", *by).agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
