@@ -55,15 +55,15 @@ def insert_new(target: DataFrame | None, batch: DataFrame, keys, order: Sequence
     first = pick_per_key(batch, keys, order, latest=False)
     if target is None:
         return first
-    return first.join(target.select(*keys).distinct(), on=keys, how="left_anti")
+    return first.join(target.select(*keys).distinct(), on=keys, how="left_anti").select(*batch.columns)
 
 
 def split_orphans(child: DataFrame, parent: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
     """(rows whose key exists in ``parent``, rows whose key does not)."""
     keys = _as_list(keys)
     parent_keys = parent.select(*keys).distinct()
-    return (child.join(parent_keys, on=keys, how="left_semi"),
-            child.join(parent_keys, on=keys, how="left_anti"))
+    return (child.join(parent_keys, on=keys, how="left_semi").select(*child.columns),
+            child.join(parent_keys, on=keys, how="left_anti").select(*child.columns))
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, keys, order: Sequence) -> DataFrame:
@@ -72,22 +72,23 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys, order: Sequence) ->
     incoming = pick_per_key(batch, keys, order, latest=True)
     if target is None:
         return incoming
-    kept = target.join(incoming.select(*keys), on=keys, how="left_anti")
+    kept = target.join(incoming.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(incoming)
 
 
 def delete_rows(target: DataFrame, doomed: DataFrame, keys) -> DataFrame:
     """Table without the rows whose key appears in ``doomed``."""
     keys = _as_list(keys)
-    return target.join(doomed.select(*keys).distinct(), on=keys, how="left_anti")
+    return target.join(doomed.select(*keys).distinct(), on=keys, how="left_anti").select(*target.columns)
 
 
 def archive_delete(target: DataFrame, doomed: DataFrame, keys, deleted_at) -> tuple[DataFrame, DataFrame]:
     """(live table without the doomed rows, those rows stamped with their deletion time)."""
     keys = _as_list(keys)
     doomed_keys = doomed.select(*keys).distinct()
-    archived = target.join(doomed_keys, on=keys, how="left_semi").withColumn("deleted_at", deleted_at)
-    return target.join(doomed_keys, on=keys, how="left_anti"), archived
+    archived = target.join(doomed_keys, on=keys, how="left_semi").select(*target.columns).withColumn(
+        "deleted_at", deleted_at)
+    return target.join(doomed_keys, on=keys, how="left_anti").select(*target.columns), archived
 
 
 def update_rows(target: DataFrame, changes: DataFrame, keys, allowed: Sequence[str], now) -> DataFrame:
