@@ -580,3 +580,95 @@ SELECT DISTINCT p.sale_id, p.sale_date, CAST(date_trunc('month', p.sale_date) AS
        p.customer_id, p.product_id, p.quantity, p.channel_id, p.region_id, p.promotion_id
 FROM purchases p WHERE p.quantity > 0 AND p.product_id IN (SELECT product_id FROM products)
 """
+
+
+# --------------------------------------------------------------------------- stock and customer profiles
+
+def monthly_units(purchases: DataFrame) -> DataFrame:
+    """Units sold per product, region and sale month (distinct lines, quantity > 0)."""
+    lines = sale_lines(purchases)
+    return lines.groupBy("product_id", "region_id", month_start("sale_date").alias("month")).agg(
+        F.sum("quantity").alias("units"))
+
+
+def inventory_turnover_frame(purchases: DataFrame, stock: DataFrame) -> DataFrame:
+    """Units sold in each month over that month's stock, per stock row (product, region, month).
+
+    ``stock`` holds (product_id, region_id, month, stock) month-end snapshots;
+    units are 0 for months without sales and turnover is NULL at zero stock.
+    """
+    units = monthly_units(purchases)
+    out = stock.select("product_id", "region_id", "month", "stock").join(
+        units, ["product_id", "region_id", "month"], "left")
+    return out.select("product_id", "region_id", "month", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+                      F.col("stock").cast("int").alias("stock"),
+                      F.when(F.col("stock") != 0, F.coalesce("units", F.lit(0)) / F.col("stock")).alias("turnover"))
+
+
+def stock_features_frame(purchases: DataFrame, stock: DataFrame) -> DataFrame:
+    """Sell-through model features per product, region, stock level and month of year.
+
+    Each month's units are matched to that month's stock snapshot (the
+    snapshot of the same product, region and month), then grouped by the
+    stock level and the calendar month: sell_through = units / mean stock,
+    mean_units = mean monthly units.
+    """
+    units = monthly_units(purchases)
+    joined = stock.select("product_id", "region_id", "month", "stock").join(
+        units, ["product_id", "region_id", "month"], "left").fillna(0, ["units"])
+    agg = joined.groupBy("product_id", "region_id", F.col("stock").alias("stock_level"),
+                         F.month("month").alias("month_of_year")).agg(
+        F.sum("units").alias("units"), F.avg("stock").alias("mean_stock"), F.avg("units").alias("mean_units"))
+    return agg.select("product_id", "region_id", "stock_level", F.col("month_of_year").cast("int").alias("month_of_year"),
+                      "units", F.when(F.col("mean_stock") > 0, F.col("units") / F.col("mean_stock")).alias("sell_through"),
+                      "mean_units")
+
+
+def customer_profile_frame(purchases: DataFrame, products: DataFrame, price_history: DataFrame,
+                           promotions: DataFrame, shopper_files: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """One behavioural row per known customer: volume, revenue, discounts, margin, variety, gaps, favourites, recency.
+
+    Line revenue (net of the running promotion) is rounded to 2 decimals and
+    line margin percent to 1 decimal before averaging.  Customers who never
+    bought keep zero counts and NULL averages.
+    """
+    lines = with_line_discount(priced_lines(sale_lines(purchases), price_history), promotions)
+    lines = with_products(lines, products, cols=("category",))
+    net = F.round(F.col("quantity") * F.col("price") * (1 - F.col("discount_pct") / 100.0), 2)
+    cost = F.col("quantity") * F.col("cost")
+    lines = lines.withColumn("revenue", net).withColumn(
+        "margin_pct", F.when(F.col("revenue") > 0, F.round((F.col("revenue") - cost) * 100.0 / F.col("revenue"), 1)))
+    per = lines.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"),
+        F.avg("discount_pct").alias("mean_discount_pct"), F.avg("margin_pct").alias("mean_margin_pct"),
+        F.countDistinct("channel_id").alias("channels"), F.countDistinct("product_id").alias("products"),
+        F.countDistinct("category").alias("categories"),
+        F.countDistinct(month_start("sale_date")).alias("active_months"),
+        F.countDistinct("sale_date").alias("__days"), F.min("sale_date").alias("first_purchase"),
+        F.max("sale_date").alias("last_purchase"),
+        (F.count_if(F.col("discount_pct") > 0) * 100.0 / F.count(F.lit(1))).alias("discounted_pct"))
+    per = per.withColumn("tickets_per_month", F.col("tickets") / F.col("active_months")).withColumn(
+        "revenue_per_month", F.col("revenue") / F.col("active_months")).withColumn(
+        "mean_days_between", F.when(F.col("__days") > 1, F.datediff("last_purchase", "first_purchase") / (F.col("__days") - 1)))
+    fav = customer_favourites_frame(purchases, products).drop("purchases")
+    known = shopper_files.select("customer_id").distinct()
+    asof = F.lit(as_of).cast("date")
+    out = known.join(per, "customer_id", "left").join(fav, "customer_id", "left")
+    return out.select(
+        "customer_id", F.coalesce("tickets", F.lit(0)).cast("bigint").alias("tickets"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        "tickets_per_month", "revenue_per_month", "mean_discount_pct", "mean_margin_pct", "discounted_pct",
+        F.coalesce("channels", F.lit(0)).cast("bigint").alias("channels"),
+        F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
+        F.coalesce("categories", F.lit(0)).cast("bigint").alias("categories"),
+        "mean_days_between", "favourite_channel", "favourite_product", "favourite_category",
+        "first_purchase", "last_purchase",
+        months_between_calendar(asof, F.col("first_purchase")).cast("int").alias("months_as_customer"),
+        F.datediff(asof, F.col("last_purchase")).cast("int").alias("days_since_last"))
+
+
+def customer_profile(spark: SparkSession, base: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Behavioural profile of every known customer."""
+    return customer_profile_frame(_t(spark, base, "purchases"), _t(spark, base, "products"),
+                                  _t(spark, base, "price_history"), _t(spark, base, "promotions"),
+                                  _t(spark, base, "shopper_files"), as_of)
