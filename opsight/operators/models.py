@@ -258,3 +258,40 @@ def choose_k(sweep: Sequence[tuple[int, float]], rule: str = "cost_ratio") -> in
     dk = sorted(drops)
     cands = [(drops[k] / drops[p] if drops[p] else float("-inf"), k) for p, k in zip(dk, dk[1:])]
     return max(cands)[1] if cands else ks[0]
+
+
+def pca_segments(df: DataFrame, key: str, features: Sequence[str], ks: Sequence[int] = tuple(range(1, 11)),
+                 seed: int = 42, variance: float = 0.8) -> DataFrame:
+    """Segments from standardised features: PCA to ``variance`` explained (at least 2), k by cost ratio, k-means.
+
+    Returns one row per key with the chosen k, the cluster, the first two
+    component scores, and each feature's cluster mean scaled 0-100 across clusters.
+    """
+    from pyspark.ml.feature import PCA, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import Window
+
+    base = df.fillna(0.0, list(features))
+    z, _ = standardize(base, features, population=False, fill=0.0)
+    zcols = [f"z_{c}" for c in features]
+    vec = VectorAssembler(inputCols=zcols, outputCol="__zv").transform(z)
+    full = PCA(k=len(zcols), inputCol="__zv", outputCol="__pcv").fit(vec)
+    cum, k_pc = 0.0, len(zcols)
+    for i, v in enumerate(full.explainedVariance.toArray()):
+        cum += v
+        if cum >= variance:
+            k_pc = max(2, i + 1)
+            break
+    model = PCA(k=k_pc, inputCol="__zv", outputCol="__pcv").fit(vec)
+    scores = model.transform(vec).withColumn("__pc", vector_to_array("__pcv"))
+    pcs = [f"pc{i + 1}" for i in range(k_pc)]
+    scores = scores.select(key, *features, *[F.col("__pc")[i].alias(p) for i, p in enumerate(pcs)]).cache()
+    k = choose_k(sweep_k(scores, pcs, ks, seed))
+    assigned, _, _ = kmeans_cluster(scores, pcs, k, seed)
+    prof = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"__m_{c}") for c in features])
+    whole = Window.partitionBy()
+    for c in features:
+        lo, hi = F.min(f"__m_{c}").over(whole), F.max(f"__m_{c}").over(whole)
+        prof = prof.withColumn(f"{c}_score", F.when(hi > lo, (F.col(f"__m_{c}") - lo) * 100.0 / (hi - lo)).otherwise(50.0))
+    out = assigned.join(prof.select("cluster", *[f"{c}_score" for c in features]), "cluster")
+    return out.select(key, F.lit(k).alias("k"), "cluster", "pc1", "pc2", *[f"{c}_score" for c in features])
