@@ -182,21 +182,25 @@ def _arma_polys(params, p, q, P, Q, s):
 
 
 def _css_residuals(x, ar_poly, ma_poly, mean):
+    """Innovations of an ARMA filter: the AR side is one convolution, the MA side a short recursion."""
     z = x - mean
     n = len(z)
     pa, qa = len(ar_poly) - 1, len(ma_poly) - 1
+    w = np.convolve(z, ar_poly)[:n]
+    if qa == 0:
+        return w, pa
+    ma = np.asarray(ma_poly[1:], dtype=float)
+    nz = np.nonzero(ma)[0]
+    lags, coefs = nz + 1, ma[nz]
     e = np.zeros(n)
     for t in range(n):
-        v = z[t]
-        for i in range(1, pa + 1):
-            if t - i >= 0:
-                v += ar_poly[i] * z[t - i]
-        for j in range(1, qa + 1):
-            if t - j >= 0:
-                v -= ma_poly[j] * e[t - j]
-        e[t] = v
-    start = pa
-    return e, start
+        acc = w[t]
+        for lag, c in zip(lags, coefs):
+            if lag > t:
+                break
+            acc -= c * e[t - lag]
+        e[t] = acc
+    return e, pa
 
 
 def fit_arima(y, order, seasonal=(0, 0, 0, 0)):
@@ -222,7 +226,7 @@ def fit_arima(y, order, seasonal=(0, 0, 0, 0)):
     if with_mean:
         x0[-1] = float(np.mean(x))
     bounds = (np.r_[np.full(k, -0.98), [-np.inf] if with_mean else []], np.r_[np.full(k, 0.98), [np.inf] if with_mean else []])
-    best, val = nelder_mead(css, x0, step=0.1, iters=300 * max(1, k), bounds=bounds) if len(x0) else (x0, css(x0))
+    best, val = nelder_mead(css, x0, step=0.1, iters=150 * max(1, k), bounds=bounds) if len(x0) else (x0, css(x0))
     arp, map_ = _arma_polys(best[:k], p, q, P, Q, s)
     mean = best[k] if with_mean else 0.0
     e, start = _css_residuals(x, arp, map_, mean)
@@ -275,28 +279,56 @@ def forecast_arima(y, fit, h):
     return fc, fc - Z95 * se, fc + Z95 * se
 
 
-def auto_arima(y, s=1, max_p=2, max_q=2, max_P=1, max_Q=1, d=None, D=None):
-    """Order search by AIC over a small grid; d from the ADF test, D = 1 when a seasonal difference helps."""
+def auto_arima(y, s=1, max_p=3, max_q=3, max_P=1, max_Q=1, d=None, D=None, max_fits=30):
+    """Stepwise order search by AIC (after Hyndman and Khandakar 2008).
+
+    d comes from the ADF test and D = 1 when a seasonal difference clearly
+    lowers the variance.  Starting from four candidate orders, neighbours
+    (p, q, P or Q changed by one) are tried while the AIC improves.
+    """
     y = np.asarray(y, dtype=float)
     if d is None:
         d = 0 if adf_test(y)["stationary"] else 1
+    seasonal = s > 1
     if D is None:
         D = 0
-        if s > 1 and len(y) >= 3 * s:
+        if seasonal and len(y) >= 3 * s:
             D = 1 if np.var(_difference(y, d, 1, s)) < 0.8 * np.var(_difference(y, d, 0, s)) else 0
+    tried = {}
+
+    def fit(order):
+        if order in tried:
+            return tried[order]
+        p, q, P, Q = order
+        try:
+            f = fit_arima(y, (p, d, q), (P, D, Q, s if seasonal else 0))
+            tried[order] = f if np.isfinite(f["aic"]) else None
+        except (ValueError, FloatingPointError, OverflowError, np.linalg.LinAlgError):
+            tried[order] = None
+        return tried[order]
+
+    starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)] if seasonal else \
+        [(2, 2, 0, 0), (0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0)]
     best = None
-    seasonal_orders = list(product(range(max_P + 1), range(max_Q + 1))) if s > 1 else [(0, 0)]
-    for p, q in product(range(max_p + 1), range(max_q + 1)):
-        for P, Q in seasonal_orders:
-            try:
-                f = fit_arima(y, (p, d, q), (P, D, Q, s if s > 1 else 0))
-            except (ValueError, FloatingPointError, OverflowError):
+    for o in starts:
+        f = fit(o)
+        if f is not None and (best is None or f["aic"] < best[1]["aic"]):
+            best = (o, f)
+    improved = best is not None
+    while improved and len(tried) < max_fits:
+        improved = False
+        p, q, P, Q = best[0]
+        for o in [(p + 1, q, P, Q), (p - 1, q, P, Q), (p, q + 1, P, Q), (p, q - 1, P, Q),
+                  (p, q, P + 1, Q), (p, q, P - 1, Q), (p, q, P, Q + 1), (p, q, P, Q - 1)]:
+            if min(o) < 0 or o[0] > max_p or o[1] > max_q or o[2] > (max_P if seasonal else 0) \
+                    or o[3] > (max_Q if seasonal else 0):
                 continue
-            if np.isfinite(f["aic"]) and (best is None or f["aic"] < best["aic"]):
-                best = f
+            f = fit(o)
+            if f is not None and f["aic"] < best[1]["aic"] - 1e-9:
+                best, improved = (o, f), True
     if best is None:
         raise ValueError("no ARIMA order could be fitted")
-    return best
+    return best[1]
 
 
 # --------------------------------------------------------------------------- tests
