@@ -88,9 +88,8 @@ def equal_width_bins(df: DataFrame, value: str, bins: int, right_closed: bool =
     against those edges, so values on an edge land as the definition says.
     """
     vals = df.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn(
-        "w", (F.col("hi") - F.col("lo")) / float(bins))
-    joined = vals.crossJoin(F.broadcast(bounds))
+    lo_s, hi_s = vals.agg(F.min("v")).scalar(), vals.agg(F.max("v")).scalar()
+    joined = vals.withColumn("lo", lo_s).withColumn("w", (hi_s - lo_s) / float(bins))
     lo, w, v = F.col("lo"), F.col("w"), F.col("v")
     if not right_closed:
         b0 = F.floor((v - lo) / w)
@@ -101,7 +100,8 @@ def equal_width_bins(df: DataFrame, value: str, bins: int, right_closed: bool =
         b1 = F.when(v > lo + b0 * w, b0 + 1).when(v <= lo + (b0 - 1) * w, b0 - 1).otherwise(b0)
         b = F.when(w == 0, F.lit(1)).otherwise(F.least(F.greatest(b1, F.lit(1)), F.lit(bins))) - 1
     counts = joined.groupBy(b.cast("int").alias("__b")).agg(F.count(F.lit(1)).alias("n"))
-    grid = bounds.select("lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("__b"))
+    grid = vals.sparkSession.range(1).select(lo_s.alias("lo"), ((hi_s - lo_s) / float(bins)).alias("w"),
+                                              F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("__b"))
     out = grid.join(counts, on="__b", how="left")
     return out.select(
         (F.col("__b") + first).cast("int").alias("bin"),
@@ -142,8 +142,11 @@ def value_shares(df: DataFrame, by: Sequence[str], weight: str | None = None, to
     by = list(by)
     measure = F.sum(weight) if weight else F.count(F.lit(1))
     agg = df.groupBy(*by).agg(measure.alias("n"))
-    tot = agg.groupBy(*total_by).agg(F.sum("n").alias("__t"))
-    out = agg.join(F.broadcast(tot), on=list(total_by), how="inner") if total_by else agg.crossJoin(F.broadcast(tot))
+    if total_by:
+        tot = agg.groupBy(*total_by).agg(F.sum("n").alias("__t"))
+        out = agg.join(F.broadcast(tot), on=list(total_by), how="inner")
+    else:
+        out = agg.withColumn("__t", agg.agg(F.sum("n")).scalar())
     return out.withColumn("share_pct", F.col("n") * 100.0 / F.col("__t")).drop("__t")
 
 

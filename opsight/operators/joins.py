@@ -64,8 +64,8 @@ def asof_join(events: DataFrame, versions: DataFrame, keys, event_date: str, val
         cond = [F.col(f"__e.{k}") == F.col(f"__v.{k}") for k in keys] + [in_force]
         joined = events.alias("__e").join(F.broadcast(iv.alias("__v")), on=cond, how="inner")
     else:
-        hi = events.agg(F.max(F.col(event_date)).alias("__hi"))
-        bucketed = iv.crossJoin(F.broadcast(hi)).withColumn(
+        hi = events.agg(F.max(F.col(event_date))).scalar()
+        bucketed = iv.withColumn("__hi", hi).withColumn(
             "__bucket",
             F.explode(
                 F.sequence(

@@ -38,8 +38,7 @@ def upsample(df: DataFrame, label: str, key: str, seed: int = 11) -> DataFrame:
     times and one more time for a hashed share of rows; no row is dropped.
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__cnt"))
-    top = counts.agg(F.max("__cnt").alias("__largest"))
-    c = counts.crossJoin(F.broadcast(top)).withColumn("__ratio", F.col("__largest") / F.col("__cnt"))
+    c = counts.withColumn("__ratio", counts.agg(F.max("__cnt")).scalar() / F.col("__cnt"))
     joined = df.join(F.broadcast(c.select(label, "__ratio")), label)
     base = F.floor(F.col("__ratio"))
     extra = (key_bucket(key, seed) < (F.col("__ratio") - base) * HASH_BUCKETS).cast("int")

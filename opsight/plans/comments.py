@@ -80,8 +80,8 @@ def tfidf_frame(docs: DataFrame, key: str, text_col: str, vocab: DataFrame,
     n = inv.groupBy(key, "term").agg(F.count(F.lit(1)).alias("n"))
     doc_len = n.groupBy(key).agg(F.sum("n").alias("__len"))
     df_ = n.groupBy("term").agg(F.count(F.lit(1)).alias("__df"))
-    big_n = doc_len.agg(F.count(F.lit(1)).alias("__N"))
-    out = n.join(doc_len, key).join(F.broadcast(df_) if fits_broadcast(df_) else df_, "term").crossJoin(F.broadcast(big_n))
+    big_n = doc_len.agg(F.count(F.lit(1))).scalar()
+    out = n.join(doc_len, key).join(F.broadcast(df_) if fits_broadcast(df_) else df_, "term").withColumn("__N", big_n)
     tf = F.col("n") / F.col("__len")
     return out.select(key, "term", "n", tf.alias("tf"), (tf * F.log2(F.col("__N") / F.col("__df"))).alias("tfidf"))
 

@@ -227,8 +227,8 @@ def agent_outliers(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("rated"),
         F.count_if(F.col("classification") == "promoter").alias("__p"))
     agents = agents.withColumn("csat", pct("__p", "rated")).drop("__p")
-    q = exact_quantiles(agents, "csat", {"q1": 0.25, "q3": 0.75}).drop("__n")
-    out = agents.crossJoin(F.broadcast(q))
+    q = exact_quantiles(agents, "csat", {"q1": 0.25, "q3": 0.75})
+    out = agents.withColumn("q1", q.select("q1").scalar()).withColumn("q3", q.select("q3").scalar())
     iqr = F.col("q3") - F.col("q1")
     flag = F.when(F.col("csat") > F.col("q3") + 1.5 * iqr, F.lit("upper")).when(
         F.col("csat") < F.col("q1") - 1.5 * iqr, F.lit("lower"))
@@ -303,7 +303,7 @@ def promoter_profile(spark: SparkSession, base: str) -> DataFrame:
         F.struct(F.lit("distinct_groups").alias("measure"), F.col("distinct_groups").cast("double").alias("v")),
     )).alias("m")).select("classification", "m.measure", "m.v")
     q = exact_quantiles(long, "v", {"q1": 0.25, "q3": 0.75}, by=["classification", "measure"]).drop("__n")
-    out = q.join(cls, on="classification").crossJoin(F.broadcast(rel))
+    out = q.join(cls, on="classification").withColumn("sla_relevant", rel.scalar())
     return out.select("classification", "measure", "cases", "q1", "q3", ((F.col("q1") + F.col("q3")) / 2).alias("midpoint"),
                       "sla_share", "sla_relevant")
 

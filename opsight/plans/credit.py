@@ -165,8 +165,8 @@ def applicant_shares(spark: SparkSession, base: str) -> DataFrame:
     apps = applications(spark, base).withColumn("employment", clean_label("employment"))
     per = apps.groupBy("employment").agg(F.count(F.lit(1)).alias("applications"),
                                          F.countDistinct("national_id").alias("applicants"))
-    tot = apps.agg(F.count(F.lit(1)).alias("__a"), F.countDistinct("national_id").alias("__p"))
-    out = per.crossJoin(F.broadcast(tot))
+    out = per.withColumn("__a", apps.agg(F.count(F.lit(1))).scalar()).withColumn(
+        "__p", apps.agg(F.countDistinct("national_id")).scalar())
     return out.select("employment", "applications", pct("applications", "__a").alias("application_pct"),
                       "applicants", pct("applicants", "__p").alias("applicant_pct"))
 
@@ -275,9 +275,9 @@ FROM (SELECT application_id, applied_on, row_number() OVER (PARTITION BY applied
 def recent_applications(spark: SparkSession, base: str, months: int | None = 17, days: int | None = None) -> DataFrame:
     """Applications within the trailing window (17 calendar months, or a number of days) of the latest date."""
     apps = applications(spark, base)
-    latest = apps.agg(F.max("applied_on").alias("__l"))
-    lo = F.date_sub("__l", days) if days is not None else F.add_months("__l", -months)
-    out = apps.crossJoin(F.broadcast(latest)).filter((F.col("applied_on") >= lo) & (F.col("applied_on") <= F.col("__l")))
+    latest = apps.agg(F.max("applied_on")).scalar()
+    lo = F.date_sub(latest, days) if days is not None else F.add_months(latest, -months)
+    out = apps.filter((F.col("applied_on") >= lo) & (F.col("applied_on") <= latest))
     return out.select("application_id", "applied_on", decision_status("approved").alias("status"))
 
 

@@ -428,10 +428,9 @@ SELECT department, week_start, overtime, CASE WHEN replaced THEN med ELSE overti
 def department_overtime_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of department pairs' weekly overtime after aligning weeks and carrying values forward."""
     w = _weekly(spark, base).select("department", "week_start", F.col("overtime").cast("double").alias("v"))
-    bounds = w.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
-    weeks = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 7 days"))).alias("week_start"))
+    lo, hi = w.agg(F.min("week_start")).scalar(), w.agg(F.max("week_start")).scalar()
     depts = w.select("department").distinct()
-    grid = depts.crossJoin(F.broadcast(weeks))
+    grid = depts.withColumn("week_start", F.explode(F.sequence(lo, hi, F.expr("interval 7 days"))))
     filled = grid.join(w, ["department", "week_start"], "left").withColumn(
         "v", F.last("v", ignorenulls=True).over(Window.partitionBy("department").orderBy("week_start")
                                                  .rowsBetween(Window.unboundedPreceding, 0)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import ceil_to, months_between_calendar, month_start, pct
 from ..operators.joins import interval_join
 from ..operators.tables import number_rows
-from ..session import read_table
+from ..session import ensure_checkpoint_dir, read_table
 from .sales_common import (DISCOUNTED_LINES_SQL, PRICED_LINES_SQL, priced_lines, sale_lines,
                            with_line_discount, with_products)
 
@@ -57,13 +57,13 @@ def monthly_sales_frame(purchases: DataFrame, products: DataFrame, price_history
     ).withColumn(
         "margin_pct", F.when(F.col("net") > 0, F.col("profit") * 100.0 / F.col("net")).otherwise(F.lit(0.0))
     )
+    # The monthly aggregate is small; checkpointing it lets the cut-off read it instead of the facts again.
+    ensure_checkpoint_dir(agg.sparkSession)
+    agg = agg.checkpoint()
     as_of_month = F.trunc(F.lit(as_of).cast("date"), "month")
-    latest = agg.agg(F.max("month").alias("__latest"))
-    cutoff = latest.select(
-        F.when(F.col("__latest") == as_of_month, F.add_months(F.col("__latest"), -1))
-        .otherwise(F.col("__latest")).alias("__cutoff")
-    )
-    out = agg.crossJoin(F.broadcast(cutoff)).filter(F.col("month") <= F.col("__cutoff"))
+    latest = agg.agg(F.max("month")).scalar()
+    cutoff = F.when(latest == as_of_month, F.add_months(latest, -1)).otherwise(latest)
+    out = agg.filter(F.col("month") <= cutoff)
     return out.select(
         "month", "region_id", "category", "product_id", "m3", "tickets", "units", "mean_price", "gross",
         "net", "discount", "discount_pct", "cost", "profit", "margin_pct",
@@ -198,10 +198,10 @@ FROM c LEFT JOIN s USING (customer_id)
 
 def conversion_rate(spark: SparkSession, base: str) -> DataFrame:
     """Distinct buyers per channel and region over all known customers."""
-    total = _t(spark, base, "shopper_files").agg(F.countDistinct("customer_id").alias("all_customers"))
+    total = _t(spark, base, "shopper_files").agg(F.countDistinct("customer_id")).scalar()
     lines = sale_lines(_t(spark, base, "purchases")).select("channel_id", "region_id", "customer_id")
     buyers = lines.groupBy("channel_id", "region_id").agg(F.countDistinct("customer_id").alias("buyers"))
-    out = buyers.crossJoin(F.broadcast(total))
+    out = buyers.withColumn("all_customers", total)
     return out.select("channel_id", "region_id", "buyers", "all_customers",
                       pct("buyers", "all_customers").alias("conversion_pct"))
 

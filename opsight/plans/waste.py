@@ -62,9 +62,9 @@ def assign_codes_frame(records: DataFrame, prefix: str = "WR", digits: int = 8)
     cur = current_versions(records).select("record_id", "code")
     pattern = f"^{prefix}[0-9]{{{digits}}}$"
     top = cur.filter(F.col("code").rlike(pattern)).agg(
-        F.coalesce(F.max(F.substring("code", len(prefix) + 1, digits).cast("long")), F.lit(0)).alias("__m"))
+        F.coalesce(F.max(F.substring("code", len(prefix) + 1, digits).cast("long")), F.lit(0))).scalar()
     coded = cur.filter(F.col("code").isNotNull()).select("record_id", "code", F.lit(False).alias("assigned"))
-    todo = cur.filter(F.col("code").isNull()).select("record_id").crossJoin(F.broadcast(top))
+    todo = cur.filter(F.col("code").isNull()).select("record_id").withColumn("__m", top)
     numbered = number_rows(todo, ["record_id"], "__k").withColumn("__k", F.col("__k") + F.col("__m"))
     fresh = numbered.select("record_id", F.concat(F.lit(prefix), F.format_string(f"%0{digits}d", F.col("__k"))).alias("code"),
                             F.lit(True).alias("assigned"))
