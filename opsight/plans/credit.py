@@ -193,7 +193,7 @@ g AS (SELECT CAST(unnest(range(1, 7)) AS INTEGER) AS band),
 e AS (SELECT g.band, b.lo + (g.band - 1) * b.w AS lower, b.lo + g.band * b.w AS upper, b.w, b.lo FROM g, b)
 SELECT e.band, e.lower, e.upper,
        (SELECT count(*) FROM a WHERE CASE WHEN e.w = 0 THEN e.band = 1
-            ELSE (a.income > e.lower OR (e.band = 1 AND a.income >= e.lo)) AND a.income <= e.upper END) AS applications
+            ELSE (a.income > e.lower OR (e.band = 1 AND a.income >= e.lo)) AND (a.income <= e.upper OR e.band = 6) END) AS applications
 FROM e
 """
 
