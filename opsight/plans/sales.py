@@ -250,24 +250,33 @@ SELECT customer_id, purchases, row_number() OVER (ORDER BY purchases DESC, custo
 def customer_favourites_frame(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Each buying customer's purchase count and most frequent channel, product and category.
 
-    Ties go to the smallest id or the alphabetically first category.  Each
-    favourite is a two-level grouped count, aggregated partially on the map
-    side, so a customer holding a large share of all sales is never sorted
-    in one task.
+    One pass over the lines: every line is counted under three (kind,
+    value) keys, the counts are aggregated on the map side before the
+    shuffle, and the best value per customer and kind is a grouped minimum
+    of (-count, value).  Ties go to the smallest id or the alphabetically
+    first category; a customer with a large share of all sales is combined
+    in every map task and never sorted in one.
     """
     lines = with_products(sale_lines(purchases).select("sale_id", "customer_id", "channel_id", "product_id"),
                           products, cols=("category",))
-
-    def favourite(col: str, name: str) -> DataFrame:
-        counts = lines.filter(F.col(col).isNotNull()).groupBy("customer_id", col).agg(F.count(F.lit(1)).alias("__n"))
-        best = counts.groupBy("customer_id").agg(F.min(F.struct((-F.col("__n")).alias("n"), F.col(col).alias("v"))).alias("__b"))
-        return best.select("customer_id", F.col("__b.v").alias(name))
-
-    total = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"))
-    out = total.join(favourite("channel_id", "favourite_channel"), "customer_id", "left")
-    out = out.join(favourite("product_id", "favourite_product"), "customer_id", "left")
-    out = out.join(favourite("category", "favourite_category"), "customer_id", "left")
-    return out.select("customer_id", "purchases", "favourite_channel", "favourite_product", "favourite_category")
+    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    keyed = lines.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("channel").alias("kind"), F.col("channel_id").alias("num"), null_s.alias("txt")),
+        F.struct(F.lit("product").alias("kind"), F.col("product_id").alias("num"), null_s.alias("txt")),
+        F.struct(F.lit("category").alias("kind"), null_l.alias("num"), F.col("category").alias("txt")),
+    )).alias("k")).select("customer_id", "k.*")
+    counts = keyed.groupBy("customer_id", "kind", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+    valued = counts.filter(F.col("num").isNotNull() | F.col("txt").isNotNull())
+    best = valued.groupBy("customer_id", "kind").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), F.col("num"), F.col("txt"))).alias("b"), F.sum("n").alias("lines"))
+    # Every line has a product, so the product counts add up to the customer's purchases.
+    out = best.groupBy("customer_id").agg(
+        F.max(F.when(F.col("kind") == "product", F.col("lines"))).alias("purchases"),
+        F.max(F.when(F.col("kind") == "channel", F.col("b.num"))).alias("favourite_channel"),
+        F.max(F.when(F.col("kind") == "product", F.col("b.num"))).alias("favourite_product"),
+        F.max(F.when(F.col("kind") == "category", F.col("b.txt"))).alias("favourite_category"))
+    return out.select("customer_id", F.col("purchases").cast("bigint").alias("purchases"), "favourite_channel",
+                      "favourite_product", "favourite_category")
 
 
 def customer_favourites(spark: SparkSession, base: str) -> DataFrame:

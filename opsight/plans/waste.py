@@ -86,12 +86,16 @@ FROM cur, m WHERE code IS NULL
 
 
 def name_dimensions(live: DataFrame) -> dict[str, DataFrame]:
-    """Per name field: (id, name) over distinct normalised names of live entries, ids in name order."""
-    dims = {}
-    for field in NAME_DIMENSIONS:
-        names = live.select(normalize_name(field).alias("name")).filter(F.col("name").isNotNull()).distinct()
-        dims[field] = number_rows(names, ["name"], "id").select("id", "name")
-    return dims
+    """Per name field: (id, name) over distinct normalised names of live entries, ids in name order.
+
+    All seven dimensions are numbered in one distributed pass over the
+    distinct (field, name) pairs, numbering restarting per field.
+    """
+    pairs = live.select(F.explode(F.array(*[F.struct(F.lit(f).alias("field"), normalize_name(f).alias("name"))
+                                            for f in NAME_DIMENSIONS])).alias("p")).select("p.*")
+    pairs = pairs.filter(F.col("name").isNotNull()).distinct()
+    numbered = number_rows(pairs, ["name"], "id", by=["field"])
+    return {f: numbered.filter(F.col("field") == f).select("id", "name") for f in NAME_DIMENSIONS}
 
 
 def resolve_dimension_keys(live: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
