@@ -226,7 +226,7 @@ def fit_arima(y, order, seasonal=(0, 0, 0, 0)):
     if with_mean:
         x0[-1] = float(np.mean(x))
     bounds = (np.r_[np.full(k, -0.98), [-np.inf] if with_mean else []], np.r_[np.full(k, 0.98), [np.inf] if with_mean else []])
-    best, val = nelder_mead(css, x0, step=0.1, iters=150 * max(1, k), bounds=bounds) if len(x0) else (x0, css(x0))
+    best, val = nelder_mead(css, x0, step=0.1, iters=100 * max(1, k), tol=1e-8, bounds=bounds) if len(x0) else (x0, css(x0))
     arp, map_ = _arma_polys(best[:k], p, q, P, Q, s)
     mean = best[k] if with_mean else 0.0
     e, start = _css_residuals(x, arp, map_, mean)
@@ -279,7 +279,7 @@ def forecast_arima(y, fit, h):
     return fc, fc - Z95 * se, fc + Z95 * se
 
 
-def auto_arima(y, s=1, max_p=3, max_q=3, max_P=1, max_Q=1, d=None, D=None, max_fits=30):
+def auto_arima(y, s=1, max_p=3, max_q=3, max_P=1, max_Q=1, d=None, D=None, max_fits=20):
     """Stepwise order search by AIC (after Hyndman and Khandakar 2008).
 
     d comes from the ADF test and D = 1 when a seasonal difference clearly
@@ -458,3 +458,17 @@ def error_metrics(actual, predicted, train=None):
     naive = np.mean(np.abs(np.diff(ref))) if len(ref) > 1 else float("nan")
     return {"rmse": float(np.sqrt(np.mean(err ** 2))), "mae": float(np.mean(np.abs(err))), "smape": smape,
             "mase": float(np.mean(np.abs(err)) / naive) if naive else float("nan")}
+
+
+def spread_series(df, keys):
+    """Range-partition a long table by series key with an explicit partition count.
+
+    Grouped pandas functions then run one task per partition.  Range
+    partitioning gives each of a few series its own task (hashing a handful
+    of keys often collides), spreads many series evenly, and the explicit
+    count keeps adaptive execution from coalescing a small but
+    compute-heavy series table into a single task.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(n, *keys)

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.forecasting import spread_series
 from ..session import read_table, scratch_path, ship_package
 from . import contact_centre as cc
 from . import credit, credit_models, handoffs, series_jobs
@@ -39,7 +40,7 @@ def contact_centre_refresh(spark: SparkSession, base: str, date_from: str | None
         F.struct(F.lit("sla").alias("kpi"), F.col("sla").alias("value")))).alias("k")).select(
         F.col("month_start").alias("month"), "k.kpi", "k.value")
     outputs["capability"] = cc.process_capability(long, "kpi", "value", cc.KPI_LOWER_LIMITS)
-    outputs["projection"] = long.groupBy("kpi").applyInPandas(
+    outputs["projection"] = spread_series(long, ["kpi"]).groupBy("kpi").applyInPandas(
         series_jobs._projection_group(5, 100.0, 12, 24),
         "kpi string, month date, value double, lower double, upper double, model string, is_projection boolean")
     outputs["handoff_edges"] = handoffs.handoff_edges_frame(flags)

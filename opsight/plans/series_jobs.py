@@ -111,7 +111,7 @@ def _overtime_forecast_group(h: int):
 def overtime_auto_forecast(spark: SparkSession, base: str, h: int = 8) -> DataFrame:
     """Eight-week overtime forecast per department with the model used and why."""
     series = overtime_series(spark, base)
-    return series.groupBy("department").applyInPandas(_overtime_forecast_group(h), FORECAST_SCHEMA)
+    return K.spread_series(series, ["department"]).groupBy("department").applyInPandas(_overtime_forecast_group(h), FORECAST_SCHEMA)
 
 
 def _grade_overtime(m: dict, mean: float) -> str:
@@ -151,7 +151,7 @@ def overtime_backtest(spark: SparkSession, base: str, folds: int = 5, h: int = 8
     """Expanding-window backtest per department (refit on each window): error means, spreads and grade."""
     schema = ("department string, folds int, rmse_mean double, rmse_sd double, mae_mean double, mae_sd double, "
               "smape_mean double, smape_sd double, mase_mean double, mase_sd double, grade string")
-    return overtime_series(spark, base).groupBy("department").applyInPandas(_backtest_group(folds, h, min_train), schema)
+    return K.spread_series(overtime_series(spark, base), ["department"]).groupBy("department").applyInPandas(_backtest_group(folds, h, min_train), schema)
 
 
 def _whiteness_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -170,7 +170,7 @@ def _whiteness_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def overtime_residual_whiteness(spark: SparkSession, base: str) -> DataFrame:
     """Ljung-Box test on in-sample residuals of each department's chosen model."""
     schema = "department string, model string, lags int, q double, p_value double, white boolean"
-    return overtime_series(spark, base).groupBy("department").applyInPandas(_whiteness_group, schema)
+    return K.spread_series(overtime_series(spark, base), ["department"]).groupBy("department").applyInPandas(_whiteness_group, schema)
 
 
 def _fitted_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -182,7 +182,7 @@ def _fitted_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def overtime_fitted(spark: SparkSession, base: str) -> DataFrame:
     """In-sample fitted values of each department's chosen model."""
-    return overtime_series(spark, base).groupBy("department").applyInPandas(
+    return K.spread_series(overtime_series(spark, base), ["department"]).groupBy("department").applyInPandas(
         _fitted_group, "department string, t int, y double, fitted double, model string")
 
 
@@ -217,7 +217,7 @@ def _stationarity_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def overtime_stationarity(spark: SparkSession, base: str) -> DataFrame:
     """Augmented Dickey-Fuller per department (AIC lag order); stationary at p < 0.05, false under 10 points."""
     schema = "department string, n int, adf_stat double, p_value double, lags int, stationary boolean"
-    return overtime_series(spark, base).groupBy("department").applyInPandas(_stationarity_group, schema)
+    return K.spread_series(overtime_series(spark, base), ["department"]).groupBy("department").applyInPandas(_stationarity_group, schema)
 
 
 # --------------------------------------------------------------------------- contact-centre series
@@ -257,7 +257,7 @@ def weekly_csat_holt_winters(spark: SparkSession, base: str, period: int = 13, h
     series = weekly_csat(spark, base).withColumn("__series", F.lit("csat"))
     schema = ("week_start date, actual double, fitted double, yhat double, lower double, upper double, kind string, "
               "model string")
-    return series.groupBy("__series").applyInPandas(_hw_weekly_group(period, h), schema)
+    return K.spread_series(series, ["__series"]).groupBy("__series").applyInPandas(_hw_weekly_group(period, h), schema)
 
 
 def _projection_group(h: int, cap: float, season: int, min_hw: int):
@@ -296,7 +296,7 @@ def kpi_projection(spark: SparkSession, base: str, h: int = 5, cap: float = 100.
         F.struct(F.lit("sla").alias("kpi"), F.col("sla").alias("value")))).alias("k")).select(
         F.col("month_start").alias("month"), "k.kpi", "k.value")
     schema = "kpi string, month date, value double, lower double, upper double, model string, is_projection boolean"
-    return long.groupBy("kpi").applyInPandas(_projection_group(h, cap, 12, 24), schema)
+    return K.spread_series(long, ["kpi"]).groupBy("kpi").applyInPandas(_projection_group(h, cap, 12, 24), schema)
 
 
 def _credit_forecast_group(h: int):
@@ -340,4 +340,4 @@ def credit_kpi_forecast(spark: SparkSession, base: str, h: int = 6) -> DataFrame
         F.struct(F.lit("approval_rate").alias("metric"), F.col("approval_rate").alias("value")))).alias("k")).select(
         "month", "k.metric", "k.value")
     schema = "metric string, month date, value double, lower double, upper double, kind string, model string"
-    return long.groupBy("metric").applyInPandas(_credit_forecast_group(h), schema)
+    return K.spread_series(long, ["metric"]).groupBy("metric").applyInPandas(_credit_forecast_group(h), schema)
