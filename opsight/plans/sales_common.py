@@ -50,7 +50,7 @@ def with_products(lines: DataFrame, products: DataFrame, cols=("category", "bran
     return lines.join(dim, on="product_id", how=how)
 
 
-# DuckDB reference: distinct positive sale lines priced by the version in force.
+# DuckDB statement: distinct positive sale lines priced by the version in force.
 PRICED_LINES_SQL = """
 lines AS (SELECT DISTINCT * FROM purchases WHERE quantity > 0),
 priced AS (
@@ -60,7 +60,7 @@ priced AS (
   QUALIFY row_number() OVER (PARTITION BY l.sale_id ORDER BY ph.effective_date DESC, ph.price_id DESC) = 1
 )"""
 
-# DuckDB reference: priced lines with their running promotion's discount (else 0).
+# DuckDB statement: priced lines with their running promotion's discount (else 0).
 DISCOUNTED_LINES_SQL = PRICED_LINES_SQL + """,
 discounted AS (
   SELECT p.*, CAST(coalesce(pr.discount_pct, 0) AS DOUBLE) AS discount_pct
