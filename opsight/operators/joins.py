@@ -93,18 +93,28 @@ def interval_join(events: DataFrame, intervals: DataFrame, event_date: str, star
     """Events matched to every interval (both ends inclusive) containing their date.
 
     Intervals whose end precedes their start never match.  Each interval is
-    expanded into the calendar months it spans, giving the join an equality
-    key (month, plus optional ``keys``) instead of a nested loop; the
-    residual ``between`` keeps the result exact.  Interval columns are
-    prefixed by nothing; callers choose distinct names.
+    expanded into the calendar buckets it spans, giving the join an equality
+    key (bucket, plus optional ``keys``) instead of a nested loop; the
+    residual ``between`` keeps the result exact.  A broadcast interval side
+    uses month buckets; beyond the broadcast limit the shuffle join uses day
+    buckets, so no single month's events meet in one task.
     """
     keys = list(keys)
-    iv = intervals.filter(F.col(end) >= F.col(start)).withColumn(
-        "__bucket",
-        F.explode(F.sequence(F.trunc(F.col(start), "month"), F.trunc(F.col(end), "month"), F.expr("interval 1 month"))),
-    )
-    ev = events.withColumn("__bucket", F.trunc(F.col(event_date), "month"))
-    right = F.broadcast(iv.alias("__i")) if fits_broadcast(iv, max_broadcast_rows) else iv.alias("__i")
+    valid = intervals.filter(F.col(end) >= F.col(start))
+
+    def expand(unit: str) -> DataFrame:
+        step = F.expr(f"interval 1 {unit}")
+        lo = F.trunc(F.col(start), "month") if unit == "month" else F.col(start)
+        hi = F.trunc(F.col(end), "month") if unit == "month" else F.col(end)
+        return valid.withColumn("__bucket", F.explode(F.sequence(lo, hi, step)))
+
+    iv = expand("month")
+    if fits_broadcast(iv, max_broadcast_rows):
+        right = F.broadcast(iv.alias("__i"))
+        ev = events.withColumn("__bucket", F.trunc(F.col(event_date), "month"))
+    else:
+        right = expand("day").alias("__i")
+        ev = events.withColumn("__bucket", F.col(event_date))
     cond = [F.col(f"__e.{k}") == F.col(f"__i.{k}") for k in keys] + [
         F.col("__e.__bucket") == F.col("__i.__bucket"),
         F.col(f"__e.{event_date}").between(F.col(f"__i.{start}"), F.col(f"__i.{end}")),

@@ -50,3 +50,15 @@ def test_elasticity_example(spark):
     q, q0, p, p0 = 80.0, 100.0, 12.0, 10.0
     e = ((q - q0) / ((q + q0) / 2)) / ((p - p0) / ((p + p0) / 2))
     assert round(e, 4) == -1.2222
+
+
+def test_interval_shuffle_path_matches_broadcast_path(spark):
+    sales = spark.range(0, 400).select(F.col("id").alias("sale_id"),
+                                       F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 120).cast("int")).alias("sale_date"))
+    promos = spark.range(0, 30).select(F.col("id").alias("pid"),
+                                       F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") * 4).cast("int")).alias("start_date"),
+                                       F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") * 4 + (F.col("id") % 7) * 9 - 5).cast("int")).alias("end_date"))
+    a = sorted(tuple(r) for r in interval_join(sales, promos, "sale_date", "start_date", "end_date").collect())
+    b = sorted(tuple(r) for r in interval_join(sales, promos, "sale_date", "start_date", "end_date",
+                                               max_broadcast_rows=1).collect())
+    assert a == b and len(a) > 0
