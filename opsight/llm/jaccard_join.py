@@ -63,29 +63,30 @@ def _counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _shared_sets(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """doc_id, n_shingles and, where a partner is possible, the shared n-grams, rarest first."""
-    groups = kx.group_count(docs, text)
-    homes = kx.at_home(docs, key, text, groups)
+    n_homes, buckets = kx.group_counts(docs, text)
+    homes = kx.at_home(docs, key, text, n_homes)
 
     def send(table: pa.Table) -> pa.Table:
         keys, _ = _shingle_sets(table["text"].to_pylist(), width)
         first, n = _counts(keys)
-        return kx.pack(table["home"][0].as_py(), keys[first], n.astype(np.uint32), groups)
+        return kx.pack(table["home"][0].as_py(), keys[first], n.astype(np.uint32), buckets)
 
     def answer(table: pa.Table) -> pa.Table:
-        home, keys, n = kx.unpack(table, "home", np.uint32)
+        home, keys, n = kx.unpack(table, "home", np.uint32, buckets)
         order = np.argsort(keys, kind="stable")
         home, keys, n = home[order], keys[order], n[order]
         first, runs = _counts(keys)
         total = np.repeat(np.add.reduceat(n.astype(np.int64), first), runs) if len(keys) else n
         shared = total > 1
-        return kx.reply(home[shared], keys[shared], np.log2(total[shared]).astype(np.uint8))
+        return kx.reply(table["bucket"][0].as_py(), home[shared], keys[shared],
+                        np.log2(total[shared]).astype(np.uint8), buckets)
 
     def keep(table: pa.Table, replies: pa.Table) -> pa.Table:
         texts = table["text"].to_pylist()
         keys, owner = _shingle_sets(texts, width)
         n = np.bincount(owner, minlength=len(texts))
         first, runs = _counts(keys)
-        rarity = np.repeat(kx.look_up(keys[first], replies, np.uint8, 0), runs)
+        rarity = np.repeat(kx.look_up(keys[first], replies, np.uint8, 0, buckets), runs)
         common = np.bincount(owner[rarity > 0], minlength=len(texts))
         possible = (n > 0) & (100 * common >= percent * n)
         stay = possible[owner] & (rarity > 0)
@@ -173,12 +174,12 @@ def _cluster_links(nodes: DataFrame, percent: int) -> DataFrame:
         "m > 1").drop("m")
     near = components(posts.join(leaders, "token").select("node", "leader"), "node", "leader")
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("m"))
-    near = near.join(sizes, "component").withColumn("parts", F.ceil(F.col("m") / BLOCK_NODES))
+    near = stored(near.join(sizes, "component").withColumn("parts", F.ceil(F.col("m") / BLOCK_NODES)), "clusters")
     few = max(1, near.sparkSession.sparkContext.defaultParallelism * 4)
     # Small clusters share groups; a large one has a group for each of its blocks.
-    placed = stored(nodes.join(near, "node").select(
+    placed = nodes.join(near, "node").select(
         "node", "n", "shared", F.col("component").alias("cluster"), "parts",
-        F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "clusters")
+        F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
     group = F.when(F.col("parts") > 1, F.xxhash64("cluster", "part")).otherwise(
         F.pmod(F.xxhash64("cluster"), F.lit(few)))
     columns = ["node", "n", "shared", "cluster", "visitor"]
@@ -194,7 +195,7 @@ def _cluster_links(nodes: DataFrame, percent: int) -> DataFrame:
     residents = placed.withColumn("visitor", F.lit(False)).select(*columns, group.alias("group"))
     large = placed.where("parts > 1")
     inside = stored(run(residents.union(visits(large.where("node = cluster")))), "block-links")
-    if large.isEmpty():
+    if near.where("parts > 1").isEmpty():
         return inside
     joined = components(inside, "u", "v").withColumnRenamed("component", "joined")
     apart = large.join(joined, "node", "left").where(~F.col("joined").eqNullSafe(F.col("cluster"))).drop("joined")

@@ -6,7 +6,8 @@ bucket sees every home's copy and answers the homes whose fingerprints occur
 elsewhere.  A fingerprint found in a third of all documents thus reaches its
 bucket at most once per home, and rows between stages are packed arrays.
 The number of homes and buckets grows with the text, so no group outgrows a
-task.
+task.  Inside a bucket a fingerprint is its quotient by the number of buckets,
+which fits in seven bytes.
 """
 
 from __future__ import annotations
@@ -19,15 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOME_BYTES = 12 << 20
-MIN_GROUPS = 96
+MIN_HOMES = 96
+MIN_BUCKETS = 256
 SENT = "home long, bucket long, keys binary, extra binary"
-REPLY = "to_home long, keys binary, extra binary"
+REPLY = "to_home long, bucket long, keys binary, extra binary"
 
 
-def group_count(docs: DataFrame, text: str) -> int:
-    """Number of homes (and buckets) for the text of a table."""
+def group_counts(docs: DataFrame, text: str) -> tuple[int, int]:
+    """Numbers of homes and buckets for the text of a table."""
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    return max(MIN_GROUPS, math.ceil(size / HOME_BYTES))
+    parts = math.ceil(size / HOME_BYTES)
+    return max(MIN_HOMES, parts), max(MIN_BUCKETS, parts)
+
+
+def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Quotients of the keys as rows of seven bytes."""
+    return (keys // np.uint64(buckets)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
 
 
 def at_home(docs: DataFrame, key: str, text: str, homes: int) -> DataFrame:
@@ -36,44 +44,46 @@ def at_home(docs: DataFrame, key: str, text: str, homes: int) -> DataFrame:
         "home", F.pmod(F.xxhash64("doc_id", "text"), F.lit(homes)))
 
 
+def _rows(name: str, groups: np.ndarray, keys: np.ndarray, extra: np.ndarray, other: tuple, buckets: int) -> pa.Table:
+    """One packed row for each group number (already in order), with one more constant column."""
+    present, first = np.unique(groups, return_index=True)
+    ends = [*first[1:], len(groups)]
+    short = _short(keys, buckets)
+    return pa.table({name: pa.array(present, pa.int64()), other[0]: pa.array([other[1]] * len(present), pa.int64()),
+                     "keys": pa.array([short[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+                     "extra": pa.array([extra[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+
+
 def pack(home: int, keys: np.ndarray, extra: np.ndarray, buckets: int) -> pa.Table:
     """One row for each bucket with its keys, in the given order, and a value for each key."""
     bucket = keys % np.uint64(buckets)
     bucket = bucket.astype(np.uint16 if buckets < 1 << 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
-    present, first = np.unique(bucket[order], return_index=True)
-    keys, extra = np.split(keys[order], first[1:]), np.split(extra[order], first[1:])
-    if not len(present):
-        keys, extra = [], []
-    return pa.table({"home": pa.array([home] * len(present), pa.int64()), "bucket": pa.array(present, pa.int64()),
-                     "keys": pa.array([k.tobytes() for k in keys], pa.binary()),
-                     "extra": pa.array([e.tobytes() for e in extra], pa.binary())})
+    return _rows("bucket", bucket[order], keys[order], extra[order], ("home", home), buckets).select(
+        ["home", "bucket", "keys", "extra"])
 
 
-def unpack(table: pa.Table, group: str, dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unpack(table: pa.Table, group: str, dtype, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(group number of each key, keys, values) from packed rows."""
     packed = table["keys"].to_pylist()
-    sizes = [len(k) // 8 for k in packed]
-    groups = np.repeat(np.asarray(table[group].to_pylist(), dtype=np.int64), sizes)
-    return (groups, np.frombuffer(b"".join(packed), dtype=np.uint64),
+    sizes = [len(k) // 7 for k in packed]
+    long = np.zeros((sum(sizes), 8), dtype=np.uint8)
+    long[:, :7] = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, 7)
+    bucket = np.repeat(np.asarray(table["bucket"].to_pylist(), dtype=np.uint64), sizes)
+    return (np.repeat(np.asarray(table[group].to_pylist(), dtype=np.int64), sizes),
+            long.view("<u8").ravel() * np.uint64(buckets) + bucket,
             np.frombuffer(b"".join(table["extra"].to_pylist()), dtype=dtype))
 
 
-def reply(homes: np.ndarray, keys: np.ndarray, extra: np.ndarray) -> pa.Table:
-    """Rows that go back: one for each home with its keys in ascending order."""
-    order = np.lexsort((keys, homes))
-    present, first = np.unique(homes[order], return_index=True)
-    keys, extra = np.split(keys[order], first[1:]), np.split(extra[order], first[1:])
-    if not len(present):
-        keys, extra = [], []
-    return pa.table({"to_home": pa.array(present, pa.int64()),
-                     "keys": pa.array([k.tobytes() for k in keys], pa.binary()),
-                     "extra": pa.array([e.tobytes() for e in extra], pa.binary())})
+def reply(bucket: int, homes: np.ndarray, keys: np.ndarray, extra: np.ndarray, buckets: int) -> pa.Table:
+    """Rows that go back: one for each home."""
+    order = np.argsort(homes, kind="stable")
+    return _rows("to_home", homes[order], keys[order], extra[order], ("bucket", bucket), buckets)
 
 
-def look_up(wanted: np.ndarray, table: pa.Table, dtype, missing) -> np.ndarray:
+def look_up(wanted: np.ndarray, table: pa.Table, dtype, missing, buckets: int) -> np.ndarray:
     """Value replied for each wanted key, or ``missing``."""
-    _, keys, extra = unpack(table, "to_home", dtype)
+    _, keys, extra = unpack(table, "to_home", dtype, buckets)
     if not len(keys):
         return np.full(len(wanted), missing, dtype=dtype)
     order = np.argsort(keys)

@@ -73,30 +73,31 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     ``with_text``) joins the kept words by one space.
     """
     ship_package(docs.sparkSession)
-    groups = kx.group_count(docs, text)
-    homes = kx.at_home(docs, key, text, groups)
+    n_homes, buckets = kx.group_counts(docs, text)
+    homes = kx.at_home(docs, key, text, n_homes)
 
     def send(table: pa.Table) -> pa.Table:
         ids, _, texts = _by_id(table)
         keys, owner, _, _ = _windows(texts, width)
         first, _ = _first_owner(keys, ids[owner])
         first.sort()
-        return kx.pack(table["home"][0].as_py(), keys[first], ids[owner[first]], groups)
+        return kx.pack(table["home"][0].as_py(), keys[first], ids[owner[first]], buckets)
 
     def answer(table: pa.Table) -> pa.Table:
-        home, keys, ids = kx.unpack(table, "home", np.int64)
+        home, keys, ids = kx.unpack(table, "home", np.int64, buckets)
         order = np.lexsort((ids, keys))
         home, keys, ids = home[order], keys[order], ids[order]
         _, least = _first_owner(keys, ids)
         later = least < ids
-        return kx.reply(home[later], keys[later], least[later])
+        return kx.reply(table["bucket"][0].as_py(), home[later], keys[later], least[later], buckets)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         ids, given, texts = _by_id(table)
         keys, owner, start, offsets = _windows(texts, width)
         own = ids[owner]
         _, least = _first_owner(keys, own)
-        repeated = start[np.minimum(least, kx.look_up(keys, replies, np.int64, NO_ID)) < own]
+        elsewhere = kx.look_up(keys, replies, np.int64, NO_ID, buckets)
+        repeated = start[np.minimum(least, elsewhere) < own]
         covered = np.zeros(offsets[-1] + 1, dtype=np.int32)
         covered[repeated] += 1
         covered[repeated + width] -= 1
