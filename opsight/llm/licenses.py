@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import read_table, ship_package
+from .tables import some_texts
 from .text_blocks import Runs, blocks, run_starts, word_hashes
 
 #: Usual wordings of licence notices; digits stand for any version or year.
@@ -130,15 +131,14 @@ def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Columns: doc_id, paragraph (number of the line, from 0), family,
     probability and overlap with the family's closest notice.  Null and empty
     texts have none; repeated rows are reported for each row.  Ordinary text
-    is learned from the first paragraphs of at most BACKGROUND documents,
-    picked by a hash of their text.
+    is learned from the longest paragraphs of at most BACKGROUND documents,
+    picked by a hash of their id.
     """
     spark = docs.sparkSession
     ship_package(spark)
     data = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    few = data.where("octet_length(text) > 0").orderBy(F.xxhash64("text"), "text").limit(BACKGROUND).select(
-        F.substring("text", 1, 4000).alias("text"))
-    held = spark.sparkContext.broadcast(fit([max(plain_paragraphs(bytes(r[0])), key=len) for r in few.collect()]))
+    few = some_texts(docs, key, text, BACKGROUND)
+    held = spark.sparkContext.broadcast(fit([max(plain_paragraphs(t), key=len) for t in few]))
 
     def scan(batches):
         for batch in batches:
