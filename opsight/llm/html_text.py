@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import fits_broadcast
 from ..session import read_table, ship_package
+from .tables import stored
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.S)
 NAME = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -178,6 +180,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html", ou
         F.round(F.sum("v.weight"), 3).alias("votes"))
     ranked = votes.where("votes > 0").groupBy("__host").agg(F.transform(F.sort_array(F.collect_list(
         F.struct("votes", "path")), False), lambda v: v["path"]).alias("__ranking"))
+    ranked = stored(ranked, "host-rankings")
+    # One row for each host; below the checked size the pages themselves stay where they are.
+    ranked = F.broadcast(ranked) if fits_broadcast(ranked) else ranked
     return pages.withColumn("__host", host).join(ranked, "__host", "left").withColumn(
         out, read(F.col(page), F.col("__ranking"))).drop("__host", "__ranking")
 
