@@ -192,7 +192,7 @@ def process_capability(values: DataFrame, kpi_col: str, value_col: str, lsl: dic
     return out.select(
         kpi_col, "lsl", F.coalesce(F.col("months"), F.lit(0)).cast("bigint").alias("months"), "mean", "sd",
         cp.alias("cp"), cpk.alias("cpk"),
-        F.least(F.greatest(3 * cpk, F.lit(0.0)), F.lit(6.0)).alias("sigma_level"),
+        F.when(ok, F.least(F.greatest(3 * cpk, F.lit(0.0)), F.lit(6.0))).alias("sigma_level"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import ceil_to, months_between_calendar, month_start, pct
 from ..operators.joins import interval_join
 from ..operators.tables import number_rows
+from ..sources.sinks import path_exists
 from ..session import ensure_checkpoint_dir, read_table
 from .sales_common import (DISCOUNTED_LINES_SQL, PRICED_LINES_SQL, priced_lines, sale_lines,
                            with_line_discount, with_products)
@@ -567,14 +568,19 @@ def sales_fact_load(spark: SparkSession, base: str) -> DataFrame:
 
 def run_sales_fact_load(spark: SparkSession, purchases: DataFrame, products: DataFrame, target: str,
                         quarantine: str) -> dict:
-    """Write the fact table partitioned by sale_month and the quarantined lines; return a reconciliation.
+    """Add unseen lines to the fact table (partitioned by sale_month) and to the quarantine; return a reconciliation.
 
-    The table is rebuilt from all lines seen so far, so loading the same
-    input again, or in several batches, gives the same table.
+    A sale_id that is already stored is skipped, so loading the same input
+    again, or in several batches, gives the same table.
     """
+    def unseen(rows: DataFrame, path: str) -> DataFrame:
+        if not path_exists(spark, path):
+            return rows
+        return rows.join(spark.read.parquet(path).select("sale_id"), "sale_id", "left_anti").select(*rows.columns)
+
     good, bad = sales_fact_split(purchases, products)
-    good.write.mode("overwrite").partitionBy("sale_month").parquet(target)
-    bad.write.mode("overwrite").parquet(quarantine)
+    unseen(good, target).write.mode("append").partitionBy("sale_month").parquet(target)
+    unseen(bad, quarantine).write.mode("append").parquet(quarantine)
     read = purchases.count()
     distinct = purchases.select("sale_id").distinct().count()
     loaded = spark.read.parquet(target).count()

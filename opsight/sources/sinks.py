@@ -23,8 +23,14 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def list_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Complete versions of a versioned table, ascending."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a store that cannot be reached raises."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def list_versions(spark: SparkSession, table_path: str, complete: bool = True) -> list[int]:
+    """Versions of a versioned table, ascending; with ``complete=False`` also those of interrupted writes."""
     fs, hpath, jvm = _fs(spark, table_path)
     if not fs.exists(hpath):
         return []
@@ -32,7 +38,7 @@ def list_versions(spark: SparkSession, table_path: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -46,9 +52,12 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of a table and return the version's path."""
+    """Write ``df`` as the next version of a table and return the version's path.
+
+    An interrupted write keeps its number; the next one takes a new number.
+    """
     spark = df.sparkSession
-    versions = list_versions(spark, table_path)
+    versions = list_versions(spark, table_path, complete=False)
     nxt = (versions[-1] + 1) if versions else 1
     out = f"{table_path.rstrip('/')}/v={nxt}"
     writer = df.write.mode("errorifexists")

@@ -1,13 +1,12 @@
 """Monthly units and line counts per region, kept current while sale lines stream in.
 
-Sale lines arrive as Parquet files in load order.  Each sale counts once:
-copies of a sale are identical (same ``loaded_at``), so a streaming
-de-duplication on (sale_id, loaded_at) with a watermark on ``loaded_at``
-drops them while keeping its state bounded.  A late line (sold long
-before it was loaded) simply updates its own sale month.  The running
-aggregate lives in the checkpointed state store; every micro-batch upserts
-the changed (month, region) rows into the results table, written as a new
-version each time.
+Sale lines arrive as Parquet files in any order.  Each sale counts once,
+however late it or a copy of it arrives: the ids of counted sales are kept in
+a table partitioned by load month, and every micro-batch adds only sales that
+are not in it.  Copies of a sale have the same load time, so only the batch's
+own load months are read.  Each micro-batch writes a new version of the
+results, marked with the batch's number; a batch that is repeated after a
+failure starts again from the version before it.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import read_current, write_version
+from ..sources.sinks import list_versions, path_exists, read_current, write_version
 
 PURCHASE_SCHEMA = T.StructType([
     T.StructField("sale_id", T.LongType()), T.StructField("sale_date", T.DateType()),
@@ -36,39 +35,52 @@ def monthly_region_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
 
 
+def _totals_before(spark: SparkSession, results: str, epoch: int) -> DataFrame | None:
+    """The latest results written by an earlier micro-batch."""
+    for version in reversed(list_versions(spark, results)):
+        held = spark.read.parquet(f"{results.rstrip('/')}/v={version}")
+        if held.agg(F.max("epoch")).first()[0] < epoch:
+            return held
+    return None
+
+
 def run_live_totals(spark: SparkSession, source: str, results: str, checkpoint: str,
-                    copy_window: str = "7 days", max_files_per_trigger: int | None = None) -> int:
-    """Process all sale files now in ``source`` and return the number of micro-batches.
+                    max_files_per_trigger: int | None = None) -> int:
+    """Process all new sale files in ``source`` and return the number of micro-batches that changed the results.
 
-    ``copy_window`` bounds how far apart (in load time) copies of one sale
-    may arrive; state for older loads is dropped.
+    The ids of counted sales are stored beside the results, in ``<results>-counted``.
     """
     reader = spark.readStream.format("parquet").schema(PURCHASE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(source)
-    # Watermarks need a zoned timestamp; the cast is only the event-time clock.
-    clocked = stream.withColumn("__load_ts", F.col("loaded_at").cast("timestamp"))
-    once = clocked.withWatermark("__load_ts", copy_window).dropDuplicates(["sale_id", "__load_ts"])
-    agg = monthly_region_totals(once)
-    counter = {"batches": 0}
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select(*RESULT_COLUMNS).cache()
-        if changed.isEmpty():
-            changed.unpersist()
-            return
-        current = read_current(spark, results)
-        if current is None:
-            nxt = changed
+    counted, counter = f"{results.rstrip('/')}-counted", {"batches": 0}
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        month = F.coalesce(F.date_format("loaded_at", "yyyy-MM"), F.lit("none"))
+        lines = batch.dropDuplicates(["sale_id"]).withColumn("counted_month", month).persist()
+        months = [r[0] for r in lines.select("counted_month").distinct().collect()]
+        if months and path_exists(spark, counted):
+            seen = spark.read.schema("sale_id long, epoch long, counted_month string").parquet(counted).where(
+                F.col("counted_month").isin(months) & (F.col("epoch") < epoch)).select("sale_id")
+            new = lines.join(seen, "sale_id", "left_anti")
         else:
-            kept = current.join(changed.select("sale_month", "region_id"), ["sale_month", "region_id"], "left_anti")
-            nxt = kept.select(*RESULT_COLUMNS).unionByName(changed)
-        write_version(nxt.coalesce(1), results)
-        changed.unpersist()
-        counter["batches"] += 1
+            new = lines
+        changed = monthly_region_totals(new)
+        before = _totals_before(spark, results, epoch)
+        if before is not None:
+            changed = before.select(*RESULT_COLUMNS).unionByName(changed).groupBy("sale_month", "region_id").agg(
+                F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+        if months:
+            # The ids go first: a repeated batch ignores those of its own number.
+            new.select("sale_id", F.lit(epoch).cast("long").alias("epoch"), "counted_month").write.mode(
+                "append").partitionBy("counted_month").parquet(counted)
+            changed = changed.withColumn("epoch", F.lit(epoch).cast("long"))
+            if not changed.isEmpty():
+                write_version(changed, results)
+                counter["batches"] += 1
+        lines.unpersist()
 
-    query = (agg.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (reader.load(source).writeStream.foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return counter["batches"]

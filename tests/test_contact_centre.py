@@ -82,3 +82,9 @@ def test_case_sample_is_stable(spark, sf001):
            .groupBy(clean_label("channel").alias("channel")).count().collect()}
     for ch, n in tot.items():
         assert abs(counts.get(ch, 0) - 0.1 * n) <= 4 * (0.09 * n) ** 0.5 + 1
+
+
+def test_capability_needs_two_months(spark):
+    vals = spark.createDataFrame([("csat", 80.0)], "kpi string, value double")
+    row = C.process_capability(vals, "kpi", "value", {"csat": 75.0}).collect()[0]
+    assert row.months == 1 and row.cp is None and row.cpk is None and row.sigma_level is None

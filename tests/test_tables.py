@@ -104,3 +104,39 @@ def test_scorecard_csv_is_quoted_with_header(spark, sf001):
     part = [f for f in os.listdir(out) if f.startswith("part-")][0]
     lines = open(os.path.join(out, part), encoding="utf-8").read().splitlines()
     assert lines[0].startswith('"month_start","channel"') and lines[1].startswith('"')
+
+
+def test_sales_fact_load_in_batches_keeps_every_line(spark, sf001):
+    from opsight.plans.sales import run_sales_fact_load
+    from opsight.session import read_table, scratch_path
+    purchases, products = read_table(spark, sf001, "purchases"), read_table(spark, sf001, "products")
+    whole, parts = scratch_path(spark, "facts"), scratch_path(spark, "facts")
+    run_sales_fact_load(spark, purchases, products, f"{whole}/facts", f"{whole}/rejects")
+    for half in ("sale_id % 2 = 0", "sale_id % 2 = 1"):
+        run_sales_fact_load(spark, purchases.where(half), products, f"{parts}/facts", f"{parts}/rejects")
+    a, b = spark.read.parquet(f"{whole}/facts"), spark.read.parquet(f"{parts}/facts")
+    assert a.count() == b.count() and a.exceptAll(b.select(*a.columns)).isEmpty()
+
+
+def test_interrupted_version_can_be_written_again(spark):
+    from opsight.session import scratch_path
+    from opsight.sources.sinks import read_current, write_version
+    path = scratch_path(spark, "versions")
+    write_version(spark.range(2), path)
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/v=2")
+    assert write_version(spark.range(3), path).endswith("v=3") and read_current(spark, path).count() == 3
+
+
+def test_course_rules(spark):
+    import datetime
+    from opsight.plans.people_models import course_eligibility_frame
+    from opsight.plans.people import STAFF_COLUMNS
+    day = datetime.datetime(2025, 1, 2)
+    rows = [(1, day, "Sales", "Clerk", "active"), (2, day, "Sales", "Lead", "active"), (3, day, "IT", "Lead", "terminated"),
+            (4, day, "IT", "Clerk", "On Leave")]
+    staff = spark.createDataFrame(rows, "employee_id long, extracted_at timestamp_ntz, department string, role string, status string")
+    staff = staff.select("*", *[F.lit(None).cast("string").alias(c) for c in STAFF_COLUMNS if c not in staff.columns])
+    courses = spark.createDataFrame([("all", True, 1, [], None), ("sell", False, 1, ["Sales"], None), ("lead", False, 1, ["Sales"], ["Lead"])],
+                                    "course string, mandatory boolean, hours int, departments array<string>, roles array<string>")
+    got = {(r.employee_id, r.course) for r in course_eligibility_frame(staff, courses).collect()}
+    assert got == {(1, "all"), (1, "sell"), (2, "all"), (2, "sell"), (2, "lead"), (4, "all")}
