@@ -9,6 +9,8 @@ round to the session's checkpoint folder to keep lineage short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,17 +39,14 @@ def item_pairs(parts: Column) -> Column:
         lambda y: F.struct(x["g"].alias("a"), y["g"].alias("b"), (x["c"] * y["c"]).alias("w")))))
 
 
-def _converged(prev: tuple, cur: tuple) -> bool:
-    return prev == cur
-
-
-def shortest_paths(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """All-pairs shortest distances and shortest-path counts on a directed graph.
 
     ``edges`` has (src, dst, length) with positive integer lengths.  Returns
     (s, t, d, sigma) for every reachable pair, including (v, v, 0, 1).
     Distances relax by joining the frontier with the edges until nothing
-    changes; path counts then propagate along the shortest-path DAG.
+    changes; path counts then propagate along the shortest-path DAG.  Both
+    end by themselves: a shortest path has fewer edges than there are nodes.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -55,11 +54,12 @@ def shortest_paths(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     nodes = e.select(F.col("src").alias("v")).union(e.select(F.col("dst").alias("v"))).distinct()
     dist = nodes.select(F.col("v").alias("s"), F.col("v").alias("t"), F.lit(0).cast("long").alias("d")).checkpoint()
     state = dist.agg(F.count(F.lit(1)), F.sum("d")).collect()[0]
-    for _ in range(max_rounds):
+    n_nodes = state[0]
+    for _ in range(n_nodes):
         cand = dist.join(e, dist["t"] == e["src"]).select(dist["s"], e["dst"].alias("t"), (dist["d"] + e["w"]).alias("d"))
         dist = dist.unionByName(cand).groupBy("s", "t").agg(F.min("d").alias("d")).checkpoint()
         new_state = dist.agg(F.count(F.lit(1)), F.sum("d")).collect()[0]
-        if _converged(tuple(state), tuple(new_state)):
+        if new_state == state:
             break
         state = new_state
     # predecessor triples (s, u, t): u -> t lies on a shortest s -> t path
@@ -69,7 +69,7 @@ def shortest_paths(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     pred = pred.join(dt, on=["s", "t"]).filter(F.col("dd") == F.col("dt")).select("s", "u", "t").checkpoint()
     sigma = dist.select("s", "t", F.when(F.col("s") == F.col("t"), 1.0).otherwise(0.0).alias("sigma")).checkpoint()
     state = sigma.agg(F.sum("sigma")).collect()[0][0]
-    for _ in range(max_rounds):
+    for _ in range(n_nodes):
         up = pred.join(sigma.withColumnRenamed("t", "u"), on=["s", "u"]).groupBy("s", "t").agg(
             F.sum("sigma").alias("__in"))
         sigma = dist.select("s", "t").join(up, on=["s", "t"], how="left").select(
@@ -124,7 +124,7 @@ def modularity(weights: DataFrame, membership: DataFrame) -> float:
     return inside / two_m - sq / (two_m * two_m)
 
 
-def local_moving_communities(weights: DataFrame, max_rounds: int = 500, tol: float = 1e-12) -> DataFrame:
+def local_moving_communities(weights: DataFrame, tol: float = 1e-12) -> DataFrame:
     """Communities by modularity local moving (the first phase of Blondel et al. 2008).
 
     Starts from singletons.  Each round computes, for every node, the gain
@@ -143,7 +143,7 @@ def local_moving_communities(weights: DataFrame, max_rounds: int = 500, tol: flo
         return member
     m = two_m / 2.0
     q = modularity(w, member)
-    for rnd in range(max_rounds):
+    for rnd in count():
         tot = k.join(member.withColumnRenamed("node", "i"), "i").groupBy("c").agg(F.sum("k").alias("tot"))
         links = w.join(member.select(F.col("node").alias("j"), F.col("c").alias("cj")), "j").groupBy("i", "cj").agg(
             F.sum("w").alias("kic"))

@@ -153,38 +153,60 @@ def assign_nearest(df: DataFrame, cols: Sequence[str], centers: Sequence[Sequenc
     return df.withColumn(out, F.array_min(dists)["i"].cast("int"))
 
 
-def lloyd_refine(df: DataFrame, cols: Sequence[str], centers: list[list[float]], max_rounds: int = 100,
+def _farthest(df: DataFrame, cols: Sequence[str], centers: Sequence[Sequence[float]], n: int) -> list[list[float]]:
+    """The ``n`` distinct rows farthest from their nearest centre; rows that lie on a centre are left out."""
+    nearest = F.array_min(F.array(*[_sq_dist(cols, c) for c in centers]))
+    rows = df.select(*cols, nearest.alias("__d")).filter(F.col("__d") > 0).distinct()
+    return [[float(r[c]) for c in cols] for r in rows.orderBy(F.col("__d").desc(), *cols).limit(n).collect()]
+
+
+def lloyd_refine(df: DataFrame, cols: Sequence[str], centers: list[list[float]],
                  out: str = "cluster") -> tuple[DataFrame, list[list[float]]]:
-    """Alternate assignment and centre means until the assignment is a fixed point.
+    """Alternate assignment and centre means until no row changes its cluster.
 
     The centres (k x d numbers) are the only values kept on the driver; each
-    round is one distributed aggregate.  An empty cluster keeps its centre.
+    round is one distributed aggregate.  An empty cluster restarts at the row
+    farthest from its centre, so clusters stay empty only when there are
+    fewer distinct rows than clusters.
     """
-    k = len(centers)
-    for _ in range(max_rounds):
-        assigned = assign_nearest(df, cols, centers, out)
-        means = {r[out]: [r[f"m_{c}"] for c in cols] for r in
-                 assigned.groupBy(out).agg(*[F.avg(c).alias(f"m_{c}") for c in cols]).collect()}
-        new = [means.get(i, centers[i]) for i in range(k)]
-        moved = max(max(abs(a - b) for a, b in zip(n, o)) for n, o in zip(new, centers))
-        centers = new
-        if moved <= 1e-12:
-            break
-    return assign_nearest(df, cols, centers, out), centers
+    before = None
+    while True:
+        assigned = assign_nearest(df, cols, before or centers, "__before")
+        assigned = assign_nearest(assigned, cols, centers, out)
+        found = {r[out]: r for r in assigned.groupBy(out).agg(
+            F.count_if(F.col("__before") != F.col(out)).alias("__moved"),
+            *[F.avg(c).alias(f"m_{c}") for c in cols]).collect()}
+        empty = [i for i in range(len(centers)) if i not in found]
+        restarts = dict(zip(empty, _farthest(df, cols, centers, len(empty)))) if empty else {}
+        if before and not restarts and not any(r["__moved"] for r in found.values()):
+            return assigned.drop("__before"), centers
+        before, centers = centers, [
+            [found[i][f"m_{c}"] for c in cols] if i in found else restarts.get(i, old) for i, old in enumerate(centers)]
 
 
 def kmeans_cluster(df: DataFrame, cols: Sequence[str], k: int, seed: int = 42, max_iter: int = 100):
     """Spark ML k-means (k-means||) followed by Lloyd refinement to a fixed point.
 
+    The rows are kept in memory while the rounds read them.
     Returns (assigned rows, centres, fitted Spark model).
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    held = df.storageLevel.useMemory
+    if not held:
+        df.persist()
     vec = VectorAssembler(inputCols=list(cols), outputCol="__features").transform(df)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    while len(centers) < k:
+        more = _farthest(df, cols, centers, 1)
+        if not more:
+            break
+        centers += more
     assigned, centers = lloyd_refine(df, cols, centers)
+    if not held:
+        df.unpersist()
     return assigned, centers, model
 
 

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,32 +172,34 @@ LEXICON = {
     "disappointed": -2.1, "useless": -1.8, "mal": -2.0, "cancel": -0.9,
 }
 # Words that flip the valence of the next word, and words that strengthen it.
-NEGATIONS = ("not", "no", "never", "nunca", "without", "sin", "isn't", "don't")
+NEGATIONS = ("not", "no", "never", "nunca", "without", "sin")
 BOOSTERS = {"very": 0.293, "really": 0.293, "extremely": 0.293, "muy": 0.293, "so": 0.293, "super": 0.293}
 
 
+def _word_values(values: dict[str, float]) -> Column:
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+
+
 def lexicon_scores(docs: DataFrame, key: str, text: str, lexicon: dict | None = None) -> DataFrame:
     """Compound valence s / sqrt(s^2 + 15) per document, with negation and boosters from the previous token.
 
-    Tokens are exploded with their positions and joined to the broadcast
-    lexicon; the previous token comes from a window ordered by position
-    within a document.  Empty or unmatched documents score 0.
+    Everything happens within the row, so nothing is shuffled.  Contracted
+    negations ("isn't", "don't") are read as "not".  Empty, NULL or unmatched
+    documents score 0.
     """
-    spark = docs.sparkSession
-    lex = lexicon or LEXICON
-    lex_df = F.broadcast(spark.createDataFrame(list(lex.items()), "term string, valence double"))
-    toks = docs.select(key, F.posexplode(tokens(text)).alias("pos", "term"))
-    w = Window.partitionBy(key).orderBy("pos")
-    toks = toks.withColumn("prev", F.lag("term").over(w))
-    hit = toks.join(lex_df, "term")
-    neg = F.array(*[F.lit(n) for n in NEGATIONS])
-    boost = F.coalesce(F.create_map(*[x for k, v in BOOSTERS.items() for x in (F.lit(k), F.lit(v))])[F.col("prev")], F.lit(0.0))
-    v = F.col("valence") + F.when(F.col("valence") > 0, boost).otherwise(-boost)
-    v = F.when(F.array_contains(neg, F.col("prev")), v * -0.74).otherwise(v)
-    s = hit.groupBy(key).agg(F.sum(v).alias("__s"))
-    out = docs.select(key).join(s, key, "left").fillna(0.0, ["__s"])
-    comp = F.col("__s") / F.sqrt(F.col("__s") * F.col("__s") + 15.0)
-    out = out.withColumn("compound", comp)
+    lex, boosters = _word_values(lexicon or LEXICON), _word_values(BOOSTERS)
+    toks = tokens(F.regexp_replace(F.lower(F.col(text)), "n['\u2019]t\\b", " not"))
+    before = F.concat(F.array(F.lit("")), toks)
+
+    def valence(pair: Column) -> Column:
+        v, prev = F.coalesce(lex[pair["word"]], F.lit(0.0)), pair["prev"]
+        v = v + F.signum(v) * F.coalesce(boosters[prev], F.lit(0.0))
+        return F.when(prev.isin(*NEGATIONS), v * -0.74).otherwise(v)
+
+    pairs = F.zip_with(toks, F.slice(before, 1, F.size(toks)), lambda w, p: F.struct(w.alias("word"), p.alias("prev")))
+    total = F.coalesce(F.aggregate(pairs, F.lit(0.0), lambda s, p: s + valence(p)), F.lit(0.0))
+    out = docs.select(key, total.alias("__s")).select(
+        key, (F.col("__s") / F.sqrt(F.col("__s") * F.col("__s") + 15.0)).alias("compound"))
     return out.select(key, "compound", F.when(F.col("compound") >= 0.2, F.lit("positive")).when(
         F.col("compound") <= -0.2, F.lit("negative")).otherwise(F.lit("neutral")).alias("label"))
 

@@ -44,9 +44,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "opsig
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a fresh local one only when unset."""
+    """Return the session's checkpoint folder; a session on one machine gets a fresh one when it is unset.
+
+    On a cluster the folder must be shared by all machines, so an unset one is an error.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="opsight-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)

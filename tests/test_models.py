@@ -82,3 +82,49 @@ def test_lexicon_negation_and_range(spark):
     assert got["a"].compound > 0.2 and got["a"].label == "positive"
     assert got["b"].compound < 0 and got["c"].compound == 0.0 and got["c"].label == "neutral"
     assert got["d"].label == "negative" and all(-1 <= r.compound <= 1 for r in got.values())
+
+
+def test_lexicon_reads_contracted_negations(spark):
+    from opsight.plans.text_models import lexicon_scores
+    # invented comments for the test
+    df = spark.createDataFrame([("a", "It isn't good"), ("b", "They don’t love it"), ("c", "very good, not slow"), ("d", None)],
+                               "k string, t string")
+    got = {r.k: r for r in lexicon_scores(df, "k", "t").collect()}
+    assert got["a"].label == got["b"].label == "negative"
+    total = 1.9 + 0.293 + 1.4 * 0.74
+    assert abs(got["c"].compound - total / (total * total + 15) ** 0.5) < 1e-9
+    assert got["d"].compound == 0.0
+
+
+def test_refined_clusters_are_a_fixed_point_without_empty_ones(spark):
+    from opsight.operators.models import lloyd_refine
+    df = spark.createDataFrame([(float(x), float(x % 3)) for x in [0, 1, 2, 50, 51, 52, 100, 101, 200]], "x double, y double")
+    # the last two centres start far from every row, so they are empty at first
+    out, centers = lloyd_refine(df, ["x", "y"], [[0.0, 0.0], [60.0, 0.0], [9e6, 0.0], [8e6, 0.0]])
+    rows = out.collect()
+    assert {r.cluster for r in rows} == {0, 1, 2, 3}
+    for i, c in enumerate(centers):
+        mine = [r for r in rows if r.cluster == i]
+        assert abs(sum(r.x for r in mine) / len(mine) - c[0]) < 1e-9
+    for r in rows:
+        d = [(r.x - c[0]) ** 2 + (r.y - c[1]) ** 2 for c in centers]
+        assert d[r.cluster] <= min(d) + 1e-9
+
+
+def test_clusters_of_fewer_distinct_rows_than_centres(spark):
+    from opsight.operators.models import kmeans_cluster
+    df = spark.createDataFrame([(1.0,), (1.0,), (5.0,)], "x double")
+    out, _, _ = kmeans_cluster(df, ["x"], 3)
+    got = {(r.x, r.cluster) for r in out.collect()}
+    assert len(got) == 2 and len({c for _, c in got}) == 2
+
+
+def test_unset_checkpoint_folder_is_an_error_on_a_cluster():
+    from types import SimpleNamespace
+
+    import pytest
+    from opsight.session import ensure_checkpoint_dir
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default),
+                              sparkContext=SimpleNamespace(master="spark://head:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(session)
