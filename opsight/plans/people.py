@@ -105,24 +105,25 @@ def run_timesheet_load(spark: SparkSession, batch: DataFrame, staff: DataFrame,
     """Insert-only load of one batch of time entries into ``target`` (Parquet), orphans to ``quarantine``.
 
     Entries already stored are skipped, so loading the same rows again adds
-    nothing.  Returns inserted, skipped and quarantined counts.
+    nothing, to the quarantine neither.  Returns inserted, skipped and
+    quarantined counts.
     """
-    from ..sources.sinks import list_versions
+    from ..sources.sinks import path_exists
     missing = require_columns(batch, TIMESHEET_COLUMNS)
     if missing:
         raise ValueError(f"batch lacks required columns: {missing}")
     loaded, orphans = timesheet_split(batch, staff)
-    try:
-        stored = spark.read.parquet(target).select("entry_id")
-    except Exception:
-        stored = None
-    new = loaded if stored is None else loaded.join(stored, "entry_id", "left_anti")
-    new = new.cache()
-    inserted = new.count()
-    new.write.mode("append").parquet(target)
-    new.unpersist()
-    quarantined = orphans.count()
-    orphans.write.mode("append").parquet(quarantine)
+
+    def append_unseen(rows: DataFrame, path: str) -> int:
+        if path_exists(spark, path):
+            rows = rows.join(spark.read.parquet(path).select("entry_id"), "entry_id", "left_anti")
+        rows = rows.select(*TIMESHEET_COLUMNS).cache()
+        n = rows.count()
+        rows.write.mode("append").parquet(path)
+        rows.unpersist()
+        return n
+
+    inserted, quarantined = append_unseen(loaded, target), append_unseen(orphans, quarantine)
     return {"inserted": inserted, "skipped": batch.count() - inserted - quarantined, "quarantined": quarantined}
 
 

@@ -63,7 +63,7 @@ def credit_daily_refresh(spark: SparkSession, base: str, out_dir: str | None = N
     """
     ship_package(spark)
     out_dir = out_dir or scratch_path(spark, "credit-daily-refresh")
-    run_ts = run_ts or _dt.datetime(2025, 1, 1)
+    run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     apps = credit.applications(spark, base).persist()
     credit.monthly_approvals_frame(apps).write.mode("overwrite").parquet(f"{out_dir}/monthly_approvals")
     series_jobs.credit_kpi_forecast(spark, base).write.mode("overwrite").parquet(f"{out_dir}/combined")

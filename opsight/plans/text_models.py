@@ -286,8 +286,9 @@ def comment_topics(spark: SparkSession, base: str, ks: Sequence[int] = (2, 3, 4,
                    top_terms: int = 5) -> DataFrame:
     """LDA topics of comments, k chosen by coherence (mean topic cosine similarity low, divergence high).
 
-    One row per topic: rank by documents, documents whose main topic it is,
-    its top terms, the chosen k and sentiment counts of its documents.
+    One row per comment with its main topic, and of that topic: the rank by
+    documents, the documents whose main topic it is, its top terms, the
+    chosen k and sentiment counts.  Every term counts, also one seen once.
     """
     from pyspark.ml.clustering import LDA
     from pyspark.ml.feature import CountVectorizer
@@ -296,7 +297,7 @@ def comment_topics(spark: SparkSession, base: str, ks: Sequence[int] = (2, 3, 4,
     docs = commented_cases(spark, base).select("case_id", "sentiment",
                                                without_words(tokens("comment"), STOP_WORDS).alias("toks"))
     docs = docs.filter(F.size("toks") > 0)
-    cvm = CountVectorizer(inputCol="toks", outputCol="features", vocabSize=500, minDF=2).fit(docs)
+    cvm = CountVectorizer(inputCol="toks", outputCol="features", vocabSize=2**31 - 1).fit(docs)
     data = cvm.transform(docs).cache()
     best = None
     for k in ks:
@@ -316,10 +317,11 @@ def comment_topics(spark: SparkSession, base: str, ks: Sequence[int] = (2, 3, 4,
     terms = {t.topic: [vocab[i] for i in t.termIndices] for t in topics}
     spark_terms = spark.createDataFrame([(t, terms[t]) for t in terms], "topic int, top_terms array<string>")
     main = model.transform(data).withColumn("__d", vector_to_array("topicDistribution")).withColumn(
-        "topic", F.array_position(F.col("__d"), F.array_max("__d")).cast("int") - 1)
+        "topic", F.array_position(F.col("__d"), F.array_max("__d")).cast("int") - 1).select("case_id", "sentiment", "topic")
     per = main.groupBy("topic").agg(F.count(F.lit(1)).alias("documents"),
                                     *[F.count_if(F.col("sentiment") == s).alias(s) for s in LABELS])
     out = spark_terms.join(per, "topic", "left").fillna(0, ["documents", *LABELS])
     w = Window.orderBy(F.col("documents").desc(), F.col("topic"))
-    return out.select(F.row_number().over(w).cast("int").alias("rank"), "topic", "documents", "top_terms",
-                      F.lit(k).alias("k"), *LABELS)
+    ranked = out.withColumn("rank", F.row_number().over(w)).withColumn("k", F.lit(k))
+    return main.select("case_id", "topic").join(F.broadcast(ranked), "topic").select(
+        "case_id", "topic", "rank", "documents", "top_terms", "k", *LABELS)

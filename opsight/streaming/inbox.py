@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.tables import pick_per_key
+from ..session import ensure_checkpoint_dir
+from ..sources.sinks import path_exists
 
 REQUIRED = ["customer_id", "first_name", "last_name", "email"]
 STORED = ["customer_id", "first_name", "last_name", "email", "file_name"]
@@ -33,12 +35,6 @@ DROP_SCHEMA = T.StructType([
 ])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _file_columns(spark: SparkSession, path: str) -> list[str]:
     """Columns a drop file really has, read from its Parquet footer on the driver (no job)."""
     jvm = spark.sparkContext._jvm
@@ -64,20 +60,21 @@ def first_new_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 
 def ingest_inbox(spark: SparkSession, inbox: str, target: str, checkpoint: str, report: str,
-                 archive_dir: str | None = None, max_files_per_trigger: int | None = None) -> dict:
+                 archive_dir: str | None = None) -> dict:
     """Process every drop file now in ``inbox`` (``availableNow``) and return run counts.
 
+    All waiting files form one batch, so they are applied in the order of
+    their names, whatever the order in which they arrived.
     ``target`` is the append-only customer table (Parquet), ``report`` an
     append-only table of per-file counts (read, inserted, skipped) and
     rejections.  When ``archive_dir`` is given, processed files are moved
     there by the file source.
     """
     reader = spark.readStream.format("parquet").schema(DROP_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     stream = reader.load(inbox).withColumn("_source", F.col("_metadata.file_path"))
+    ensure_checkpoint_dir(spark)
     totals = {"batches": 0, "inserted": 0, "rejected_files": 0}
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -88,16 +85,16 @@ def ingest_inbox(spark: SparkSession, inbox: str, target: str, checkpoint: str,
         bad = sorted(set(files) - set(good))
         run_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = batch.filter(F.col("_source").isin(good)) if good else None
-        stored = spark.read.parquet(target) if _path_exists(spark, target) else None
+        stored = spark.read.parquet(target) if path_exists(spark, target) else None
         inserted_n = 0
         if rows is not None:
             new = first_new_rows(rows, stored).cache()
-            inserted_n = new.count()
-            new.write.mode("append").parquet(target)
             per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("read")).join(
                 new.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted")), "file_name", "left").fillna(0, ["inserted"])
             per_file = per_file.withColumn("skipped", F.col("read") - F.col("inserted")).withColumn(
-                "status", F.lit("loaded"))
+                "status", F.lit("loaded")).checkpoint()  # counted before the target holds the new rows
+            inserted_n = per_file.agg(F.sum("inserted")).first()[0] or 0
+            new.write.mode("append").parquet(target)
             new.unpersist()
         else:
             per_file = spark.createDataFrame([], "file_name string, read long, inserted long, skipped long, status string")
