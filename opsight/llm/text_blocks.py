@@ -54,8 +54,8 @@ def blocks(texts: Sequence[bytes | None], limit: int = 1 << 20) -> Iterator[tupl
         yield first, len(texts)
 
 
-def word_hashes(texts: Sequence[bytes | None], lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word in order, position of each text's first word with the total at the end)."""
+def word_spans(texts: Sequence[bytes | None], lower: bool) -> tuple[np.ndarray, ...]:
+    """(hashes, offsets, raw, starts, ends): as ``word_hashes``, and the bytes with the place of every word in them."""
     raw = np.frombuffer(b" ".join([t or b"" for t in texts]) + b" ", dtype=np.uint8)
     first_byte = np.cumsum([0] + [len(t or b"") + 1 for t in texts])
     if lower:
@@ -68,7 +68,12 @@ def word_hashes(texts: Sequence[bytes | None], lower: bool) -> tuple[np.ndarray,
     power, inverse = _powers(_BYTE_BASE, len(raw) + 1)
     total = np.concatenate([[np.uint64(0)], np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[:len(raw)])])
     h = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return h, np.searchsorted(starts, first_byte)
+    return h, np.searchsorted(starts, first_byte), raw, starts, ends
+
+
+def word_hashes(texts: Sequence[bytes | None], lower: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word in order, position of each text's first word with the total at the end)."""
+    return word_spans(texts, lower)[:2]
 
 
 class Runs:
