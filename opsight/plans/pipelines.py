@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.forecasting import spread_series
+from ..operators.models import auc
 from ..session import read_table, scratch_path, ship_package
 from . import contact_centre as cc
-from . import credit, credit_models, handoffs, series_jobs
+from . import contact_models, credit, credit_models, handoffs, series_jobs
+
+LEAST_CASES_OF_A_CLASS = 20
 
 
 def contact_centre_refresh(spark: SparkSession, base: str, date_from: str | None = None, date_to: str | None = None,
                            channel: str = "all", out_dir: str | None = None) -> DataFrame:
-    """Clean cases once for one filter, then write scorecard, trends, capability, projections and hand-off edges.
+    """Clean cases once for one filter, then write every output of the contact centre.
+
+    Outputs: scorecard, trends, capability, projections, hand-off edges and,
+    where promoters and detractors have LEAST_CASES_OF_A_CLASS cases each, the
+    promoter forest's held-out probabilities and the promoter tree's rules.
 
     The cleaned, filtered cases are persisted and every output reads them;
     ``channel`` 'all' means no channel filter.  Returns one row per written
-    output with its row count, plus the promoter-model AUC.
+    output with its row count; ``metric`` is the AUC of the promoter forest on held-out cases.
     """
     ship_package(spark)
     out_dir = out_dir or scratch_path(spark, "contact-centre-refresh")
@@ -44,11 +51,19 @@ def contact_centre_refresh(spark: SparkSession, base: str, date_from: str | None
         series_jobs._projection_group(5, 100.0, 12, 24),
         "kpi string, month date, value double, lower double, upper double, model string, is_projection boolean")
     outputs["handoff_edges"] = handoffs.handoff_edges_frame(flags)
+    rated = contact_models.rated_frame(flags)
+    classes = [r["count"] for r in rated.groupBy("label").count().collect()]
+    if len(classes) == 2 and min(classes) >= LEAST_CASES_OF_A_CLASS:
+        outputs["promoter_forest"] = contact_models.promoter_forest_frame(rated)
+        outputs["promoter_rules"] = contact_models.promoter_tree_frame(rated)
     rows = []
     for name, df in outputs.items():
         path = f"{out_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), None))
+        done = spark.read.parquet(path)
+        metric = auc(done.withColumn("label", F.col("promoter").cast("int")), "label", "probability") \
+            if name == "promoter_forest" else None
+        rows.append((name, done.count(), metric))
     cc.export_scorecard(spark.read.parquet(f"{out_dir}/scorecard"), f"{out_dir}/scorecard_csv")
     flags.unpersist()
     return spark.createDataFrame(rows, "output string, rows long, metric double")

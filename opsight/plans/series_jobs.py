@@ -233,16 +233,17 @@ def weekly_csat(spark: SparkSession, base: str) -> DataFrame:
 def _hw_weekly_group(period: int, h: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted(pdf.dropna(subset=["csat"]), "week_start")
-        y = pdf["csat"].to_numpy(dtype=float)
-        weeks = list(pdf["week_start"])
+        actual = pd.Series(pdf["csat"].to_numpy(dtype=float), index=pd.DatetimeIndex(pdf["week_start"])).asfreq("7D")
+        y = actual.interpolate().to_numpy()  # a week without ratings keeps its place in the season
+        weeks = [day.date() for day in actual.index]
         try:
             r = K.holt_winters(y, period, h)
         except ValueError:
             r = K.holt(y, h, damped=True) if len(y) >= 2 else None
         if r is None:
             return pd.DataFrame(columns=["week_start", "actual", "fitted", "yhat", "lower", "upper", "kind", "model"])
-        hist = pd.DataFrame({"week_start": weeks, "actual": y, "fitted": r["fitted"], "yhat": np.nan, "lower": np.nan,
-                             "upper": np.nan, "kind": "history", "model": r["model"]})
+        hist = pd.DataFrame({"week_start": weeks, "actual": actual.to_numpy(), "fitted": r["fitted"], "yhat": np.nan,
+                             "lower": np.nan, "upper": np.nan, "kind": "history", "model": r["model"]})
         last = pd.Timestamp(weeks[-1])
         fut = pd.DataFrame({"week_start": [(last + pd.Timedelta(days=7 * k)).date() for k in range(1, h + 1)],
                             "actual": np.nan, "fitted": np.nan, "yhat": r["forecast"], "lower": r["lower"],

@@ -2,11 +2,12 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from opsight.operators.models import auc
-from opsight.plans import contact_models, people_models, text_models
+from opsight.plans import contact_models, people_models, pipelines, sales_forecasts, series_jobs, text_models
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,30 @@ def test_promoter_rules_cover_the_training_cases(spark, base):
     assert rules and all(r.cases >= 20 and 0 <= r.promoter_share <= 1 for r in rules)
 
 
+def test_contact_centre_refresh_grades_its_promoter_forest(spark, base, tmp_path):
+    rows = {r.output: r for r in pipelines.contact_centre_refresh(spark, base, out_dir=str(tmp_path)).collect()}
+    assert {"scorecard", "trends", "capability", "projection", "handoff_edges", "promoter_forest",
+            "promoter_rules"} == set(rows)
+    assert 0.5 < rows["promoter_forest"].metric <= 1 and rows["promoter_rules"].metric is None
+    assert rows["promoter_forest"].rows == spark.read.parquet(str(tmp_path / "promoter_forest")).count() > 0
+
+
+def test_a_week_without_ratings_keeps_its_place():
+    weeks = pd.date_range("2024-01-07", periods=30, freq="7D")
+    csat = [50.0 + 10 * (i % 4) for i in range(30)]
+    rows = pd.DataFrame({"week_start": weeks.date, "csat": csat})
+    out = series_jobs._hw_weekly_group(4, 4)(rows.drop(index=[9, 10]))
+    past, ahead = out[out.kind == "history"], out[out.kind == "forecast"]
+    assert list(past.week_start) == list(weeks.date) and list(past.index[past.actual.isna()]) == [9, 10]
+    assert [round(y, -1) for y in ahead.yhat] == [70, 80, 50, 60]
+
+
+def test_boosted_forecast_tells_what_it_used(spark, base):
+    row = sales_forecasts.sales_boosted_forecast(spark, base).first()
+    shares = [row[f"importance_{name}"] for name in sales_forecasts.BOOSTED_FEATURES]
+    assert abs(sum(shares) - 1) < 1e-6 and row.lower <= row.upper
+
+
 def test_staff_sentiment_on_held_out_answers(spark, sf001):
     out = text_models.staff_sentiment(spark, sf001)
     assert out.agg(F.avg((F.col("sentiment") == F.col("predicted")).cast("double"))).first()[0] >= 0.8
