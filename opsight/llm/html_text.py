@@ -1,10 +1,11 @@
 """Main text of web pages, found by agreement between the pages of a host.
 
 A page's elements form paths of tag and class names with digits removed.
-Each page votes for the deepest container that holds most of its text
-outside menus, forms, notices, adverts and reader comments.  The votes are
-counted per host in Spark, and every page is read again with its host's
-ranking, so that a short or odd page follows the layout of the others.
+Each page votes for the container that holds its article: most of its text
+outside menus, forms, notices, adverts and reader comments, with headlines
+and leads that stand beside the body.  The votes are counted per host in
+Spark, and every page is read again with its host's ranking, so that a short
+or odd page follows the layout of the others.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +37,8 @@ NOISE = frozenset("ad ads adv advert adverts advertisement advertising sponsor s
                   "pager toolbar comment comments disqus reply replies respond discussion reactions footer header masthead "
                   "topbar popup modal overlay login search complementary contentinfo form".split())
 FRAME = frozenset("html body main article".split())
+WHOLE = frozenset("main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that a new one of the same group closes, up to the element that bounds the group.
 CLOSES = {"li": ("li", "ul ol menu"), "p": ("p", "div section article main td th li blockquote body"),
           "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"),
@@ -43,12 +47,17 @@ MOST = 0.8
 
 
 class Element:
-    """A container: its path, its text pieces in page order and its children."""
+    """A container: its path, the element above, its text pieces in page order and its children.
 
-    __slots__ = ("tag", "path", "noise", "parts", "children", "size")
+    ``size`` is its amount of text, ``linked`` how much of that is in links,
+    ``prose`` how many of its parts are text of an article, see ``_is_prose``.
+    """
+
+    __slots__ = ("tag", "path", "noise", "above", "parts", "children", "size", "linked", "prose")
 
-    def __init__(self, tag: str, path: str, noise: bool):
-        self.tag, self.path, self.noise, self.parts, self.children, self.size = tag, path, noise, [], [], 0
+    def __init__(self, tag: str, path: str, noise: bool, above: Element | None = None):
+        self.tag, self.path, self.noise, self.above = tag, path, noise, above
+        self.parts, self.children, self.size, self.linked, self.prose = [], [], 0, 0, (0, 0)
 
 
 def parse(page: str) -> Element:
@@ -98,7 +107,7 @@ def parse(page: str) -> Element:
         noise = parent.noise or tag in OUTSIDE or tag not in FRAME and not NOISE.isdisjoint(words) or bool(
             m[3] and HIDDEN.search(m[3]))
         kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).lower().split())])
-        child = Element(tag, f"{parent.path}/{kind}" if tag not in INLINE else parent.path, noise)
+        child = Element(tag, f"{parent.path}/{kind}" if tag not in INLINE else parent.path, noise, parent)
         parent.parts.append(child)
         parent.children.append(child)
         if not m[3].endswith("/") or tag in FRAME:
@@ -118,8 +127,18 @@ def words_of(element: Element) -> str:
     return " ".join("".join(out).split())
 
 
+def _is_prose(part: str | Element) -> tuple[bool, bool]:
+    """Whether a part is a heading or not mostly links; and whether it is so without being a container."""
+    if isinstance(part, str):
+        return (any(map(str.isalnum, part)),) * 2
+    if part.tag in HEADINGS:
+        return (part.size > 0,) * 2
+    prose = 2 * part.linked < part.size
+    return prose, prose and (part.tag == "p" or part.tag in INLINE)
+
+
 def _measure(top: Element) -> None:
-    """Set every element's amount of text."""
+    """Set every element's amounts of text."""
     order, todo = [], [top]
     while todo:
         element = todo.pop()
@@ -128,29 +147,63 @@ def _measure(top: Element) -> None:
     for element in reversed(order):
         element.size = 0 if element.noise else sum(
             len(p.strip()) if isinstance(p, str) else p.size for p in element.parts)
+        element.linked = element.size if element.tag == "a" else sum(c.linked for c in element.children)
+        if not element.noise:
+            element.prose = tuple(map(sum, zip((0, 0), *map(_is_prose, element.parts))))
+
+
+def widened(element: Element) -> Element:
+    """The outermost container that adds text to the element's own, or the element.
+
+    Outside a whole article only headings, paragraphs and bare text count, not other containers.
+    """
+    best = at = element
+    whole = False
+    while at.above:
+        whole = whole or at.tag in WHOLE
+        if at.above.prose[whole] > _is_prose(at)[whole]:
+            best = at.above
+        at = at.above
+    return best
+
+
+def _all_above(element: Element) -> Iterator[Element]:
+    while element := element.above:
+        yield element
 
 
 def best_container(top: Element) -> Element:
-    """The deepest container with most of the page's text: its paragraphs do not count as containers."""
-    _measure(top)
+    """The container of the article in a measured page.
+
+    It is the first article or main element with most of the page's text, or
+    else the deepest container with most of it (paragraphs do not count as
+    containers), widened by the text that stands beside it.
+    """
     whole, at = top.size, top
-    while True:
+    while at.tag not in WHOLE:
         inner = max((c for c in at.children if c.tag not in INLINE and c.tag not in ("p", "li", "h1", "h2", "pre", "td")),
                     key=lambda c: c.size, default=None)
         if inner is None or not inner.size or inner.size < MOST * whole:
-            return at
+            break
         at = inner
+    return widened(at)
 
 
 def vote(page: str | None) -> dict:
     """Path of the page's best container and the weight of its vote."""
-    best = best_container(parse(page or ""))
+    top = parse(page or "")
+    _measure(top)
+    best = best_container(top)
     return {"path": best.path, "weight": math.log1p(best.size)}
 
 
 def main_text(page: str | None, ranking: list[str] | None) -> str:
-    """Text of all elements with the first path of the ranking that the page has, or of its own best container."""
+    """Text of all elements with the first path of the ranking that the page has, or of its own best container.
+
+    Text that stands beside those elements on this page is part of it.
+    """
     top = parse(page or "")
+    _measure(top)
     by_path, todo = {}, [top]
     while todo:
         element = todo.pop()
@@ -158,9 +211,9 @@ def main_text(page: str | None, ranking: list[str] | None) -> str:
             by_path.setdefault(element.path, []).append(element)
         todo.extend(reversed(element.children))
     for path in ranking or []:
-        if path and path in by_path:
-            if text := " ".join(filter(None, map(words_of, by_path[path]))):
-                return text
+        if path and (found := [e for e in by_path.get(path, ()) if e.size]):
+            wide = {id(e): e for e in map(widened, found)}
+            return " ".join(words_of(e) for e in wide.values() if not any(id(a) in wide for a in _all_above(e)))
     return words_of(best_container(top))
 
 
