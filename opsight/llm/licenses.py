@@ -1,12 +1,13 @@
 """Licence notices in texts: which paragraph names which licence.
 
 A sparse logistic regression over hashed word 1- to 3-grams scores every
-paragraph for each licence family and for ordinary text.  It learns from
-variations of the notices below and from a bounded number of paragraphs of
-the corpus itself; its temperature is calibrated on notices and paragraphs
-held back.  A predicted family counts only if the paragraph also holds most
-of the word pairs of one of the family's notices; otherwise the notice is of
-family ``unknown``.
+paragraph for each licence family, for notices of any other kind (family
+``unknown``) and for ordinary text.  It learns from variations of the notices
+below and from a bounded number of paragraphs of the corpus itself; its
+temperature and the weight of ordinary text are calibrated on notices and
+paragraphs held back.  A predicted
+family counts only if the paragraph also holds most of the word pairs of one
+of the family's notices; otherwise the notice is ``unknown`` too.
 """
 
 from __future__ import annotations
@@ -41,6 +42,20 @@ NOTICES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
             "Licensed under the Mozilla Public License, version 2.0"],
+    "unknown": ["All rights reserved.", "Copyright (c) 2020 The Authors. All rights reserved.", "© 2020. All rights reserved.",
+                "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.",
+                "No part of this publication may be reproduced or distributed without the prior written permission of the publisher",
+                "This software is proprietary and confidential. Unauthorized copying of this file is strictly prohibited",
+                "This work is dedicated to the public domain", "This is free and unencumbered software released into the public domain",
+                "Licensed under CC0 1.0 Universal", "Licensed under CC BY-ND 4.0", "Licensed under the ISC License",
+                "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+                "Released under the zlib License", "Distributed under the Boost Software License, Version 1.0",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+                "Licensed under the European Union Public Licence, version 1.2", "Released under the Artistic License 2.0",
+                "This work is licensed under the Open Data Commons Open Database License", "SPDX-License-Identifier: EPL-2.0",
+                "This font is licensed under the SIL Open Font License, Version 1.1", "SPDX-License-Identifier: Unlicense",
+                "This work is licensed under the GNU Free Documentation License, version 1.3",
+                "Use of this software is governed by the Business Source License"],
 }
 FAMILIES = [*NOTICES, "none"]
 DIMENSIONS = 4096
@@ -56,14 +71,15 @@ def plain_paragraphs(text: bytes | None) -> list[bytes]:
 
 
 def _columns(paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashed n-gram, paragraph) of all 1- to 3-grams."""
+    """(hashed n-gram, paragraph) of all different 1- to 3-grams."""
     words, offsets = word_hashes(paragraphs, lower=False)
     runs, columns, owners = Runs(words), [], []
     for width in (1, 2, 3):
         start, owner = run_starts(offsets, width)
         columns.append((runs.of(start, width) % np.uint64(DIMENSIONS)).astype(np.int64))
         owners.append(owner)
-    return np.concatenate(columns), np.concatenate(owners)
+    owner, column = np.divmod(np.unique(np.concatenate(owners) * DIMENSIONS + np.concatenate(columns)), DIMENSIONS)
+    return column, owner
 
 
 def template_overlap(paragraph: bytes, family: str) -> float:
@@ -90,7 +106,7 @@ class Classifier:
 
 
 def fit(background: list[bytes]) -> Classifier:
-    """Learn from varied notices and ordinary paragraphs (those that hold no notice)."""
+    """Learn from varied notices and ordinary paragraphs (those that hold no notice), whole and cut as short as notices."""
     rng, texts, labels = np.random.default_rng(5), [], []
     ordinary = [p for p in background if p.strip() and max(template_overlap(p, f) for f in NOTICES) < CONFIRMED]
     some = [w for p in ordinary[:200] for w in p.split()[:20]] or [b"text"]
@@ -103,25 +119,42 @@ def fit(background: list[bytes]) -> Classifier:
                 cut = rng.integers(0, len(around) + 1)
                 texts.append(b" ".join([*around[:cut], *kept, *around[cut:]]))
                 labels.append(label)
+    # Few paragraphs are cut more often, so that ordinary text is as well known in a small corpus.
+    whole = [p.split() for p in ordinary] or [some]
+    for i in range(BACKGROUND):
+        words = whole[i % len(whole)]
+        for n in rng.integers(0, (4, 16)):
+            first = rng.integers(0, max(1, len(words) - n + 1))
+            texts.append(b" ".join(words[first:first + n]))
     texts += ordinary
-    labels = np.array(labels + [len(NOTICES)] * len(ordinary))
+    labels = np.array(labels + [len(NOTICES)] * (2 * BACKGROUND + len(ordinary)))
     column, owner = _columns(texts)
     x = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
-    np.add.at(x, (owner, column), 1)
+    x[owner, column] = 1
     x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
     right, held = np.eye(len(FAMILIES), dtype=np.float32)[labels], rng.random(len(texts)) < 0.2
     model = Classifier(np.zeros((DIMENSIONS, len(FAMILIES)), np.float32), np.zeros(len(FAMILIES), np.float32))
     share = 1 / np.maximum(np.bincount(labels[~held], minlength=len(FAMILIES)), 1)[labels[~held]][:, None]
+    share = share.astype(np.float32)
+    seen, known = x[~held], right[~held]
     for _ in range(150):
-        z = x[~held] @ model.weights + model.bias
+        z = seen @ model.weights + model.bias
         z = np.exp(z - z.max(1, keepdims=True))
-        slope = (z / z.sum(1, keepdims=True) - right[~held]) * share / len(FAMILIES)
-        model.weights -= 20 * (x[~held].T @ slope + 1e-5 * model.weights)
+        slope = (z / z.sum(1, keepdims=True) - known) * share / len(FAMILIES)
+        model.weights -= 20 * (seen.T @ slope + 1e-5 * model.weights)
         model.bias -= 20 * slope.sum(0)
-    def loss(heat: float) -> float:
-        z = (x[held] @ model.weights + model.bias) / heat
-        return float((np.log(np.exp(z - z.max(1, keepdims=True)).sum(1)) + z.max(1) - z[right[held] > 0]).mean())
-    model.heat = min((0.25, 0.5, 0.75, 1, 1.5, 2, 3), key=loss) if held.any() else 1.0
+    if held.any():
+        z, true = x[held] @ model.weights + model.bias, right[held] > 0
+
+        def loss(setting: tuple[float, float]) -> float:
+            heat, ordinary = setting
+            y = z / heat
+            y[:, -1] += ordinary
+            return float((np.log(np.exp(y - y.max(1, keepdims=True)).sum(1)) + y.max(1) - y[true]).mean())
+
+        # Classes weigh the same in training; ordinary text is far more frequent than notices.
+        model.heat, more = min(((h, o) for h in (0.25, 0.5, 0.75, 1, 1.5, 2, 3) for o in range(6)), key=loss)
+        model.bias[-1] += more * model.heat
     return model
 
 
@@ -152,9 +185,8 @@ def license_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 for i in np.flatnonzero(chance[:, -1] < 0.5):
                     family = FAMILIES[int(chance[i, :-1].argmax())]
                     overlap = template_overlap(flat[i], family)
-                    if overlap >= CONFIRMED / 2:
-                        out.append((ids[owner[i]], int(i - first[owner[i] - a]),
-                                    family if overlap >= CONFIRMED else "unknown", float(1 - chance[i, -1]), overlap))
+                    out.append((ids[owner[i]], int(i - first[owner[i] - a]),
+                                family if overlap >= CONFIRMED else "unknown", float(1 - chance[i, -1]), overlap))
             columns = list(zip(*out)) or [[]] * 5
             kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
