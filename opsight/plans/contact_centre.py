@@ -359,3 +359,26 @@ SELECT CAST(date_trunc('month', opened_at) AS DATE) AS month_start, count(sentim
        coalesce(100.0 * count(*) FILTER (WHERE sentiment = 'positive') / nullif(count(sentiment), 0), 0.0) AS positive_pct
 FROM c GROUP BY 1
 """
+
+
+SERVICE_MEASURES = ["csat", "sla", "median_resolution_days", "mean_distinct_groups"]
+
+
+def service_kpi_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation matrix of the monthly service measures over the months that have them all."""
+    from ..operators.statistics import correlation_matrix
+
+    return correlation_matrix(monthly_trends(spark, base), SERVICE_MEASURES).select(
+        "measure", "other_measure", F.col("rows").alias("months"), "r")
+
+
+SERVICE_KPI_CORRELATION_SQL = "WITH t AS (" + MONTHLY_TRENDS_SQL.strip() + """),
+m AS (SELECT * FROM t WHERE csat IS NOT NULL AND sla IS NOT NULL AND median_resolution_days IS NOT NULL
+                        AND mean_distinct_groups IS NOT NULL),
+l AS (UNPIVOT (SELECT month_start, csat, sla, median_resolution_days, mean_distinct_groups FROM m)
+      ON csat, sla, median_resolution_days, mean_distinct_groups INTO NAME measure VALUE v),
+v AS (SELECT * FROM l WHERE measure IN (SELECT measure FROM l GROUP BY 1 HAVING max(v) > min(v)))
+SELECT a.measure, b.measure AS other_measure, count(*) AS months,
+       CASE WHEN a.measure = b.measure THEN 1.0 ELSE corr(a.v, b.v) END AS r
+FROM v a JOIN v b USING (month_start) WHERE (SELECT count(DISTINCT measure) FROM v) > 1 GROUP BY 1, 2
+"""

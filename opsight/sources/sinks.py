@@ -98,3 +98,16 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", proper
 def scratch_table(spark: SparkSession, label: str) -> str:
     """A fresh folder below the session's checkpoint folder for one run's tables."""
     return scratch_path(spark, label)
+
+
+def publish(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write a result to a new ``folder`` and let the catalogue view ``name`` show it from now on.
+
+    Readers see the old result or the new one, never a part; results that were
+    published before stay on disk.  Returns the published table.
+    """
+    spark = df.sparkSession
+    df.write.parquet(folder)
+    quoted = "`" + name.replace("`", "``") + "`"
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{folder.replace('`', '``')}`")
+    return spark.table(quoted)
