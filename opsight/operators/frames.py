@@ -259,18 +259,11 @@ def format_columns(df: DataFrame, percent: Sequence[str] = (), thousands: Sequen
 
 
 def ranking_curves(df: DataFrame, label: str, score: str) -> DataFrame:
-    """ROC and precision-recall points per distinct score (cumulative counts from the top score down).
+    """ROC and precision-recall points per distinct score (cumulative counts from the top score down)."""
+    from .statistics import cutoff_counts
 
-    Counts are aggregated per score first; the running sums run over that
-    aggregate, whose size is the number of distinct scores.
-    """
-    per = df.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    w = Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tot = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    p_tot, n_tot = tot.select("P").scalar(), tot.select("N").scalar()
-    cum = per.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-    return cum.select(F.col(score).alias("threshold"), (F.col("fp") / n_tot).alias("fpr"), (F.col("tp") / p_tot).alias("tpr"),
-                      (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"), (F.col("tp") / p_tot).alias("recall"))
+    return cutoff_counts(df, label, score).select("threshold", F.try_divide("fp", F.col("fp") + F.col("tn")).alias("fpr"),
+                                                  F.col("recall").alias("tpr"), "precision", "recall")
 
 
 def regression_metrics(df: DataFrame, y: str, yhat: str, by: Sequence[str] = (), order: str | None = None) -> DataFrame:

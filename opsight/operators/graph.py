@@ -124,10 +124,11 @@ def modularity(weights: DataFrame, membership: DataFrame) -> float:
     return inside / two_m - sq / (two_m * two_m)
 
 
-def local_moving_communities(weights: DataFrame, tol: float = 1e-12) -> DataFrame:
+def local_moving_communities(weights: DataFrame, tol: float = 1e-12, start: DataFrame | None = None) -> DataFrame:
     """Communities by modularity local moving (the first phase of Blondel et al. 2008).
 
-    Starts from singletons.  Each round computes, for every node, the gain
+    Starts from singletons or the membership ``start`` (node, c).  A loop (i, i)
+    adds to its node's weight.  Each round computes, for every node, the gain
     of joining each neighbouring community; a hashed half of the improving
     nodes move together, and the round is kept only if modularity rises,
     otherwise the single best move is made.  Stops when no move gains more
@@ -135,17 +136,17 @@ def local_moving_communities(weights: DataFrame, tol: float = 1e-12) -> DataFram
     """
     spark = weights.sparkSession
     ensure_checkpoint_dir(spark)
-    w = weights.select("i", "j", F.col("w").cast("double").alias("w")).filter(F.col("i") != F.col("j")).checkpoint()
+    w = weights.select("i", "j", F.col("w").cast("double").alias("w")).checkpoint()
     k = w.groupBy("i").agg(F.sum("w").alias("k")).checkpoint()
     two_m = k.agg(F.sum("k")).collect()[0][0] or 0.0
-    member = k.select(F.col("i").alias("node"), F.col("i").alias("c")).checkpoint()
+    member = (k.select(F.col("i").alias("node"), F.col("i").alias("c")) if start is None else start.select("node", "c")).checkpoint()
     if two_m == 0:
         return member
     m = two_m / 2.0
     q = modularity(w, member)
     for rnd in count():
         tot = k.join(member.withColumnRenamed("node", "i"), "i").groupBy("c").agg(F.sum("k").alias("tot"))
-        links = w.join(member.select(F.col("node").alias("j"), F.col("c").alias("cj")), "j").groupBy("i", "cj").agg(
+        links = w.filter(F.col("i") != F.col("j")).join(member.select(F.col("node").alias("j"), F.col("c").alias("cj")), "j").groupBy("i", "cj").agg(
             F.sum("w").alias("kic"))
         own = member.select(F.col("node").alias("i"), F.col("c").alias("ca"))
         base = own.join(k, "i").join(tot.select(F.col("c").alias("ca"), F.col("tot").alias("tot_a")), "ca")
@@ -178,6 +179,25 @@ def local_moving_communities(weights: DataFrame, tol: float = 1e-12) -> DataFram
     return member
 
 
+def louvain_communities(weights: DataFrame, tol: float = 1e-12) -> DataFrame:
+    """Communities by the Louvain method (Blondel et al. 2008): (node, c).
+
+    Local moving joins single nodes.  Each community then becomes one node of a
+    smaller graph, where whole communities can join, and single nodes may move
+    again from there.  Ends when no communities join, so modularity is never
+    below that of local moving alone.
+    """
+    member = local_moving_communities(weights, tol)
+    while True:
+        ends = [member.select(F.col("node").alias(end), F.col("c").alias(f"c{end}")) for end in "ij"]
+        smaller = weights.join(ends[0], "i").join(ends[1], "j").groupBy(F.col("ci").alias("i"), F.col("cj").alias("j")).agg(F.sum("w").alias("w"))
+        joined = local_moving_communities(smaller, tol)
+        if joined.filter(F.col("node") != F.col("c")).isEmpty():
+            return member
+        merged = member.join(joined.select(F.col("node").alias("c"), F.col("c").alias("to")), "c").select("node", F.col("to").alias("c"))
+        member = local_moving_communities(weights, tol, merged)
+
+
 def canonical_labels(member: DataFrame, node: str = "node", label: str = "c") -> DataFrame:
     """Relabel communities 0, 1, ... in order of their smallest member."""
     first = member.groupBy(label).agg(F.min(node).alias("__first"))

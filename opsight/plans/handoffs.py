@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.graph import betweenness, canonical_labels, item_pairs, local_moving_communities, transitions
+from ..operators.graph import betweenness, canonical_labels, item_pairs, louvain_communities, transitions
 from ..session import read_table
 from .contact_centre import CASE_PARTS_SQL, clean_cases
 
@@ -163,10 +163,10 @@ def group_betweenness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def group_communities(spark: SparkSession, base: str) -> DataFrame:
-    """Communities of groups on the undirected hand-off graph by modularity local moving."""
+    """Communities of groups on the undirected hand-off graph by modularity (Louvain method)."""
     edges = handoff_edges_frame(_flags(spark, base)).filter(F.col("from_group") != F.col("to_group"))
     both = edges.select(F.col("from_group").alias("i"), F.col("to_group").alias("j"), "transitions").unionByName(
         edges.select(F.col("to_group").alias("i"), F.col("from_group").alias("j"), "transitions"))
     weights = both.groupBy("i", "j").agg(F.sum("transitions").cast("double").alias("w"))
-    member = local_moving_communities(weights)
+    member = louvain_communities(weights)
     return canonical_labels(member).select(F.col("node").alias("group_name"), "community")

@@ -108,16 +108,26 @@ def run_timesheet_load(spark: SparkSession, batch: DataFrame, staff: DataFrame,
     nothing, to the quarantine neither.  Returns inserted, skipped and
     quarantined counts.
     """
+    return _insert_only(spark, batch, TIMESHEET_COLUMNS, "entry_id", lambda rows: timesheet_split(rows, staff), target, quarantine)
+
+
+def run_survey_load(spark: SparkSession, batch: DataFrame, staff: DataFrame, target: str, quarantine: str) -> dict:
+    """Insert-only load of one batch of survey answers, as for time entries; orphans keep the reason."""
+    return _insert_only(spark, batch, SURVEY_COLUMNS, "survey_id", lambda rows: survey_split(rows, staff), target, quarantine)
+
+
+def _insert_only(spark: SparkSession, batch: DataFrame, columns: Sequence[str], key: str, split, target: str, quarantine: str) -> dict:
     from ..sources.sinks import path_exists
-    missing = require_columns(batch, TIMESHEET_COLUMNS)
+    missing = require_columns(batch, columns)
     if missing:
         raise ValueError(f"batch lacks required columns: {missing}")
-    loaded, orphans = timesheet_split(batch, staff)
+    loaded, orphans = split(batch)
 
     def append_unseen(rows: DataFrame, path: str) -> int:
+        given = rows.columns
         if path_exists(spark, path):
-            rows = rows.join(spark.read.parquet(path).select("entry_id"), "entry_id", "left_anti")
-        rows = rows.select(*TIMESHEET_COLUMNS).cache()
+            rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
+        rows = rows.select(*given).cache()
         n = rows.count()
         rows.write.mode("append").parquet(path)
         rows.unpersist()
@@ -380,6 +390,35 @@ def autocorrelation_frame(series: DataFrame, max_lag: int = 52, preferred: Seque
     return out.select("department", F.col("lag").cast("int").alias("lag"), "acf", "band", "significant", "period")
 
 
+def partial_autocorrelation_frame(acf: DataFrame, max_lag: int = 20) -> DataFrame:
+    """Partial autocorrelation from autocorrelations (department, lag, acf, band), by the Durbin-Levinson recursion.
+
+    Each lag extends the coefficients of the model of the order before; the last
+    coefficient is the partial autocorrelation.
+    """
+    lags = acf.where(F.col("lag") <= max_lag).groupBy("department").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("lag", "acf"))), lambda x: x["acf"]).alias("r"), F.first("band").alias("band"))
+    kind = "struct<a:array<double>,left:double,out:array<double>>"
+
+    def extend(state, k):
+        r = F.slice("r", 1, k - 1)
+        known = F.aggregate(F.zip_with(state["a"], F.reverse(r), lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)
+        last = F.try_divide(F.element_at("r", k) - known, state["left"])
+        return F.transform(F.array(last), lambda p: F.struct(
+            F.concat(F.zip_with(state["a"], F.reverse(state["a"]), lambda a, b: a - p * b), F.array(p)).alias("a"),
+            (state["left"] * (1 - p * p)).alias("left"), F.concat(state["out"], F.array(p)).alias("out")).cast(kind))[0]
+
+    start = F.struct(F.array().cast("array<double>").alias("a"), F.lit(1.0).alias("left"), F.array().cast("array<double>").alias("out")).cast(kind)
+    out = lags.select("department", "band", F.posexplode(F.aggregate(F.sequence(F.lit(1), F.size("r")), start, extend)["out"]).alias("i", "pacf"))
+    return out.select("department", (F.col("i") + 1).alias("lag"), "pacf", "band", F.coalesce(
+        F.abs("pacf") > F.col("band"), F.lit(False)).alias("significant"))
+
+
+def overtime_partial_autocorrelation(spark: SparkSession, base: str) -> DataFrame:
+    """Partial autocorrelation of weekly department overtime with bands, to choose the order of forecast models."""
+    return partial_autocorrelation_frame(overtime_autocorrelation(spark, base))
+
+
 def overtime_autocorrelation(spark: SparkSession, base: str) -> DataFrame:
     """Autocorrelation of weekly department overtime with bands and the detected season length."""
     return autocorrelation_frame(regular_weeks(_weekly(spark, base)))

@@ -571,23 +571,28 @@ def run_sales_fact_load(spark: SparkSession, purchases: DataFrame, products: Dat
     """Add unseen lines to the fact table (partitioned by sale_month) and to the quarantine; return a reconciliation.
 
     A sale_id that is already stored is skipped, so loading the same input
-    again, or in several batches, gives the same table.
+    again, or in several batches, gives the same table.  The counts are those of
+    this batch: read = loaded + duplicates + rejected.
     """
-    def unseen(rows: DataFrame, path: str) -> DataFrame:
-        if not path_exists(spark, path):
-            return rows
-        return rows.join(spark.read.parquet(path).select("sale_id"), "sale_id", "left_anti").select(*rows.columns)
+    def add_unseen(rows: DataFrame, path: str, by: str) -> dict:
+        """Append new lines; return how many were added for each value of ``by`` that the batch has."""
+        def stored() -> DataFrame:
+            # Copies agree in the partition column, so only the batch's partitions are read.
+            return spark.read.parquet(path).where(F.col(by).isin(values))
+
+        count = lambda: dict(stored().groupBy(by).count().collect()) if path_exists(spark, path) else {}
+        values = [r[0] for r in rows.select(by).distinct().collect()]
+        before = count()
+        if before:
+            rows = rows.join(stored().select("sale_id"), "sale_id", "left_anti").select(*rows.columns)
+        rows.write.mode("append").partitionBy(by).parquet(path)
+        return {value: n - before.get(value, 0) for value, n in count().items() if n > before.get(value, 0)}
 
     good, bad = sales_fact_split(purchases, products)
-    unseen(good, target).write.mode("append").partitionBy("sale_month").parquet(target)
-    unseen(bad, quarantine).write.mode("append").parquet(quarantine)
-    read = purchases.count()
-    distinct = purchases.select("sale_id").distinct().count()
-    loaded = spark.read.parquet(target).count()
-    report = {r["failed_rule"]: r["n"] for r in spark.read.parquet(quarantine).groupBy("failed_rule")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"read": read, "duplicates": read - distinct, "loaded": loaded,
-            "rejected": sum(report.values()), "rules": report}
+    loaded = sum(add_unseen(good, target, "sale_month").values())
+    rules = add_unseen(bad, quarantine, "failed_rule")
+    read, rejected = purchases.count(), sum(rules.values())
+    return {"read": read, "duplicates": read - loaded - rejected, "loaded": loaded, "rejected": rejected, "rules": rules}
 
 
 SALES_FACT_LOAD_SQL = """

@@ -119,6 +119,18 @@ def waste_dimension_keys(spark: SparkSession, base: str) -> DataFrame:
     return resolve_dimension_keys(live, name_dimensions(live))[0]
 
 
+def run_dimension_load(records: DataFrame, folder: str) -> dict[str, str]:
+    """Write the seven name dimensions (id, name), the keyed entries and the rejected ones with their missing field.
+
+    Every table gets a new version below ``folder``; returns the path of each.
+    """
+    from ..sources.sinks import write_version
+    live = live_entries(records)
+    dims = name_dimensions(live)
+    keyed, rejected = resolve_dimension_keys(live, dims)
+    return {name: write_version(df, f"{folder}/{name}") for name, df in {**dims, "entries": keyed, "rejected": rejected}.items()}
+
+
 def _norm_sql(c):
     return f"lower(regexp_replace(trim({c}), ' +', ' ', 'g'))"
 

@@ -80,7 +80,8 @@ def test_sales_fact_load_round_trip(spark, sf001):
     purchases, products = read_table(spark, sf001, "purchases"), read_table(spark, sf001, "products")
     r1 = run_sales_fact_load(spark, purchases, products, f"{out}/facts", f"{out}/rejects")
     r2 = run_sales_fact_load(spark, purchases, products, f"{out}/facts", f"{out}/rejects")
-    assert r1 == r2 and r1["loaded"] + r1["rejected"] + r1["duplicates"] == r1["read"]
+    assert r1["loaded"] + r1["rejected"] + r1["duplicates"] == r1["read"] and sum(r1["rules"].values()) == r1["rejected"] > 0
+    assert r2 == {"read": r1["read"], "duplicates": r1["read"], "loaded": 0, "rejected": 0, "rules": {}}
     facts = spark.read.parquet(f"{out}/facts")
     assert "sale_month" in facts.columns and facts.select("sale_id").distinct().count() == r1["loaded"]
     assert os.path.isdir(f"{out}/facts") and any(n.startswith("sale_month=") for n in os.listdir(f"{out}/facts"))
