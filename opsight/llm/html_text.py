@@ -23,7 +23,7 @@ from ..operators.joins import fits_broadcast
 from ..session import read_table, ship_package
 from .tables import stored
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)(?:>|\Z)""", re.S)
 NAME = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +36,9 @@ NOISE = frozenset("ad ads adv advert adverts advertisement advertising sponsor s
                   "recommended recommendations sidebar side widget menu nav navbar navigation breadcrumb breadcrumbs pagination "
                   "pager toolbar comment comments disqus reply replies respond discussion reactions footer header masthead "
                   "topbar popup modal overlay login search complementary contentinfo form".split())
+#: Of these, words that longer class names inside an article also use for its own parts, as in "search-results".
+SHARED = frozenset("ad alert banner discussion footer form header login menu notice notification promotion related reply "
+                   "respond search side widget".split())
 FRAME = frozenset("html body main article".split())
 WHOLE = frozenset("main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -60,6 +63,16 @@ class Element:
         self.parts, self.children, self.size, self.linked, self.prose = [], [], 0, 0, (0, 0)
 
 
+def _above_header(element: Element) -> Element:
+    """For a place in the header of an article, the element that holds the header: its headlines belong there."""
+    at = element
+    while at.noise and at.tag != "header" and at.above:
+        at = at.above
+    if at.tag == "header" and not at.above.noise and any(e.tag in WHOLE for e in _all_above(at)):
+        return at.above
+    return element
+
+
 def parse(page: str) -> Element:
     """The page's containers, without the text of noise."""
     top = Element("", "", False)
@@ -103,9 +116,13 @@ def parse(page: str) -> Element:
         if tag in VOID:
             continue
         names = {k.lower(): (a or b or c) for k, a, b, c in NAME.findall(m[3])} if m[3] else {}
-        words = re.findall("[a-z]+", " ".join(names.values()).lower()) if names else []
-        noise = parent.noise or tag in OUTSIDE or tag not in FRAME and not NOISE.isdisjoint(words) or bool(
-            m[3] and HIDDEN.search(m[3]))
+        given = " ".join(names.values()).lower() if names else ""
+        found = NOISE.intersection(re.findall("[a-z]+", given)) if given else ()
+        if found and found <= SHARED and any(e.tag in WHOLE for e in stack):
+            found = found.intersection(given.split())
+        if tag in HEADINGS and parent.noise:
+            parent = _above_header(parent)
+        noise = parent.noise or tag in OUTSIDE or tag not in FRAME and bool(found) or bool(m[3] and HIDDEN.search(m[3]))
         kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).lower().split())])
         child = Element(tag, f"{parent.path}/{kind}" if tag not in INLINE else parent.path, noise, parent)
         parent.parts.append(child)
