@@ -26,7 +26,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that their labelled neighbours do not vote down."""
+    """Documents that their labelled neighbours do not vote down; null and empty texts are judged like any other."""
     score = quality_score(fit_neighbours(docs, read_table(spark, sf_dir, "labels")), spark)
     return docs.where(score("text") >= 0.3)
 
@@ -34,20 +34,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows that share an id are one document; a row without an id stays.
+    Of rows that share an id, or have none, one stays for each different text.
     """
-    groups = similar_documents(docs)
-    return _without(docs, groups.where("doc_id != component_id").select("doc_id").distinct())
+    groups = stored(similar_documents(docs).select("doc_id", "component_id"), "groups")
+    kept = _without(docs, groups.where("doc_id != component_id").select("doc_id").distinct())
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("__id")), "repeated")
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("__id"))
+    repeated = F.broadcast(repeated) if fits_broadcast(repeated) else repeated
+    once = kept.join(repeated, same, "left_semi").withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"])
+    return kept.join(repeated, same, "left_anti").union(once.drop("__text"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; a document without text or id stays."""
     leaks = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
     return _without(docs, leaks.select("doc_id").distinct())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with every secret replaced by a mark."""
+    """All documents, with every secret replaced by a mark; a text without secrets is unchanged, also null."""
     found = secret_spans(docs, out="__secrets")
     hit = F.size("__secrets") > 0
     found = found.withColumn("text", F.when(hit, masked("text", "__secrets")).otherwise(F.col("text")))
@@ -56,8 +63,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: one row for each time a document is taken, with the part taken."""
-    return mixed_text(mix_sources(docs.withColumn("size", word_count("text"))))
+    """The training mix: one row for each time a document is taken, with the part taken.
+
+    Adds ``size`` (words of the document, unless the documents have such a
+    column), source_size, target and taken.
+    """
+    mix = mixed_text(mix_sources(docs.withColumn("__words", word_count("text")), size="__words"), size="__words")
+    return mix.drop("__words") if "size" in docs.columns else mix.withColumnRenamed("__words", "size")
 
 
 STAGES = [("quality", keep_good_quality), ("near_duplicates", keep_one_of_each_group),

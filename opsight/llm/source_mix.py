@@ -80,8 +80,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", si
     ``size`` names the column of document sizes.  Sources in code point order,
     null last, have the given weights in turn.  No document is taken more than
     ``repeats`` times; equal inputs and seeds give equal results.  An empty
-    table gives an empty one; empty documents are never taken.
+    table gives an empty one; empty documents are never taken.  Columns of
+    ``docs`` that have the names of the three results are replaced.
     """
+    docs = docs.drop(*({"source_size", "target", "taken"} - {key, source, size}))
     shard = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.col("__shards"))
     groups = docs.groupBy(F.col(source).isNull().alias("__null"), F.coalesce(source, F.lit("")).alias("__source")).agg(
         F.sum(size).alias("source_size"), F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("__shards"))
