@@ -3,6 +3,8 @@
 1. An exchange of fingerprints tells every document which of its n-grams
    occur elsewhere.  A document with less than the threshold share of such
    n-grams cannot have a partner and leaves.
+   A home reports up to 255 occurrences of an n-gram; the total only ranks
+   n-grams by rarity, and all documents see the same one.
 2. Documents with the same n-gram sets become one node.
 3. Two sets that reach the threshold share an n-gram among the first
    ``n - ceil(t n) + 1`` of each, whatever the order.  Rare n-grams come
@@ -69,10 +71,10 @@ def _shared_sets(docs: DataFrame, key: str, text: str, width: int, percent: int)
     def send(table: pa.Table) -> pa.Table:
         keys, _ = _shingle_sets(table["text"].to_pylist(), width)
         first, n = _counts(keys)
-        return kx.pack(table["home"][0].as_py(), keys[first], n.astype(np.uint32), buckets)
+        return kx.pack(table["home"][0].as_py(), keys[first], np.minimum(n, 255).astype(np.uint8), buckets)
 
     def answer(table: pa.Table) -> pa.Table:
-        home, keys, n = kx.unpack(table, "home", np.uint32, buckets)
+        home, keys, n = kx.unpack(table, "home", np.uint8, buckets)
         order = np.argsort(keys, kind="stable")
         home, keys, n = home[order], keys[order], n[order]
         first, runs = _counts(keys)

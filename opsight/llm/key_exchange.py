@@ -7,7 +7,9 @@ elsewhere.  A fingerprint found in a third of all documents thus reaches its
 bucket at most once per home, and rows between stages are packed arrays.
 The number of homes and buckets grows with the text, so no group outgrows a
 task.  Inside a bucket a fingerprint is its quotient by the number of buckets,
-which fits in seven bytes.
+which fits in seven bytes.  Packed keys are stored as steps from one to the
+next, byte by byte: of ascending keys the highest bytes are nearly all zero and
+take no room once Spark compresses the rows.
 """
 
 from __future__ import annotations
@@ -33,9 +35,16 @@ def group_counts(docs: DataFrame, text: str) -> tuple[int, int]:
     return max(MIN_HOMES, parts), max(MIN_BUCKETS, parts)
 
 
-def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Quotients of the keys as rows of seven bytes."""
-    return (keys // np.uint64(buckets)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
+def _packed(quotients: np.ndarray) -> bytes:
+    """Steps between quotients below 2**56, modulo 2**56: all lowest bytes first, all highest last."""
+    steps = np.diff(quotients, prepend=np.uint64(0))
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].T.tobytes()
+
+
+def _quotients(packed: bytes) -> np.ndarray:
+    steps = np.zeros((len(packed) // 7, 8), dtype=np.uint8)
+    steps[:, :7] = np.frombuffer(packed, dtype=np.uint8).reshape(7, -1).T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64) & np.uint64((1 << 56) - 1)
 
 
 def at_home(docs: DataFrame, key: str, text: str, homes: int) -> DataFrame:
@@ -48,9 +57,9 @@ def _rows(name: str, groups: np.ndarray, keys: np.ndarray, extra: np.ndarray, ot
     """One packed row for each group number (already in order), with one more constant column."""
     present, first = np.unique(groups, return_index=True)
     ends = [*first[1:], len(groups)]
-    short = _short(keys, buckets)
+    quotients = keys // np.uint64(buckets)
     return pa.table({name: pa.array(present, pa.int64()), other[0]: pa.array([other[1]] * len(present), pa.int64()),
-                     "keys": pa.array([short[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+                     "keys": pa.array([_packed(quotients[a:b]) for a, b in zip(first, ends)], pa.binary()),
                      "extra": pa.array([extra[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
 
 
@@ -67,11 +76,10 @@ def unpack(table: pa.Table, group: str, dtype, buckets: int) -> tuple[np.ndarray
     """(group number of each key, keys, values) from packed rows."""
     packed = table["keys"].to_pylist()
     sizes = [len(k) // 7 for k in packed]
-    long = np.zeros((sum(sizes), 8), dtype=np.uint8)
-    long[:, :7] = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, 7)
+    quotients = np.concatenate([np.zeros(0, np.uint64), *map(_quotients, packed)])
     bucket = np.repeat(np.asarray(table["bucket"].to_pylist(), dtype=np.uint64), sizes)
     return (np.repeat(np.asarray(table[group].to_pylist(), dtype=np.int64), sizes),
-            long.view("<u8").ravel() * np.uint64(buckets) + bucket,
+            quotients * np.uint64(buckets) + bucket,
             np.frombuffer(b"".join(table["extra"].to_pylist()), dtype=dtype))
 
 
