@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from ..session import read_table, ship_package
 from .tables import stored
 from .text_blocks import blocks, mix, word_spans
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BUCKET_WORDS = 1_000_000
 MIN_BUCKETS = 256
 END = np.uint64(0)
@@ -42,14 +43,24 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _text_words(batches):
-    """For each block of texts: languages, word fingerprints, text and piece numbers, bytes and places of the words."""
+    """For each block of texts: languages, word fingerprints, text and piece numbers, bytes and places of the words.
+
+    Texts are hashed a megabyte at a time, which needs many times their size.
+    """
     for batch in batches:
-        texts, langs = batch["text"].to_pylist(), batch["lang"].to_pylist()
-        keys = batch["lang_key"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        for a, b in blocks(texts, BLOCK_BYTES):
-            h, offsets, raw, starts, ends = word_spans([(t or b"").translate(_PIECES) + b"\n" for t in texts[a:b]], lower=False)
-            owner = np.repeat(np.arange(a, b), np.diff(offsets))
-            yield langs, np.maximum(mix(h + keys[owner]), np.uint64(1)), owner, np.cumsum(raw == 10)[starts], raw, starts, ends
+        sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // BLOCK_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(sizes)) + 1, batch.num_rows]
+        for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a):
+            texts, langs = part["text"].to_pylist(), part["lang"].to_pylist()
+            keys = part["lang_key"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            found, size, pieces = [], 0, 0
+            for a, b in blocks(texts):
+                h, offsets, raw, starts, ends = word_spans([(t or b"").translate(_PIECES) + b"\n" for t in texts[a:b]], lower=False)
+                owner = np.repeat(np.arange(a, b, dtype=np.int32), np.diff(offsets))
+                piece = np.cumsum(raw == 10, dtype=np.int32)
+                found.append((np.maximum(mix(h + keys[owner]), np.uint64(1)), owner, piece[starts] + pieces, raw, starts + size, ends + size))
+                size, pieces = size + len(raw), pieces + piece[-1]
+            yield langs, *map(np.concatenate, zip(*found))
 
 
 def _count_words(batches):
