@@ -46,10 +46,10 @@ def version_intervals(versions: DataFrame, keys, valid_from: str, tiebreak: str
 
 
 def asof_join(events: DataFrame, versions: DataFrame, keys, event_date: str, valid_from: str,
-              tiebreak: str | None = None, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              tiebreak: str | None = None, max_broadcast_rows: int = BROADCAST_ROW_LIMIT, how: str = "inner") -> DataFrame:
     """Each event with the latest version of its key dated on or before the event.
 
-    Events without such a version are dropped (inner join).  The result has
+    Events without such a version are dropped, or kept with ``how="left"``.  The result has
     the event's columns followed by the version's columns (``valid_from``
     keeps its name; the helper column ``valid_to`` is dropped).
     """
@@ -62,7 +62,7 @@ def asof_join(events: DataFrame, versions: DataFrame, keys, event_date: str, val
     vcols = [c for c in iv.columns if c not in keys and c != "valid_to"]
     if fits_broadcast(iv, max_broadcast_rows):
         cond = [F.col(f"__e.{k}") == F.col(f"__v.{k}") for k in keys] + [in_force]
-        joined = events.alias("__e").join(F.broadcast(iv.alias("__v")), on=cond, how="inner")
+        joined = events.alias("__e").join(F.broadcast(iv.alias("__v")), on=cond, how=how)
     else:
         hi = events.agg(F.max(F.col(event_date))).scalar()
         bucketed = iv.withColumn("__hi", hi).withColumn(
@@ -83,7 +83,7 @@ def asof_join(events: DataFrame, versions: DataFrame, keys, event_date: str, val
             F.col("__e.__bucket") == F.col("__v.__bucket"),
             in_force,
         ]
-        joined = ev.alias("__e").join(bucketed.alias("__v"), on=cond, how="inner")
+        joined = ev.alias("__e").join(bucketed.alias("__v"), on=cond, how=how)
     return joined.select(*[F.col(f"__e.{c}") for c in events.columns], *[F.col(f"__v.{c}") for c in vcols])
 
 

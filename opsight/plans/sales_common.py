@@ -17,13 +17,13 @@ def sale_lines(purchases: DataFrame, positive_only: bool = True) -> DataFrame:
     return df.dropDuplicates(["sale_id"])
 
 
-def priced_lines(lines: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Lines with the price version in force on the sale date; unpriced lines are dropped.
+def priced_lines(lines: DataFrame, price_history: DataFrame, how: str = "inner") -> DataFrame:
+    """Lines with the price version in force on the sale date; unpriced lines are dropped, or kept with ``how="left"``.
 
     Adds price_id, effective_date, price and cost.  A version dated on the
     sale date applies; of two versions on one date the greater price_id wins.
     """
-    return asof_join(lines, price_history, "product_id", "sale_date", "effective_date", tiebreak="price_id")
+    return asof_join(lines, price_history, "product_id", "sale_date", "effective_date", tiebreak="price_id", how=how)
 
 
 def with_line_discount(lines: DataFrame, promotions: DataFrame) -> DataFrame:
