@@ -1,8 +1,9 @@
 """Text quality by similarity-weighted votes of labelled neighbours.
 
-Every text becomes a vector of letter-form pairs (how classes of characters
-follow each other) and of repetition measures.  A principal-axis rotation
-fitted on the labelled texts turns these into short latent vectors.  The
+Every text becomes a vector of its words (hashed into columns and weighted by
+their rarity among the labelled texts), of letter-form pairs (how classes of
+characters follow each other) and of repetition measures.  A principal-axis
+rotation fitted on the labelled texts turns these into short latent vectors.  The
 labelled vectors are broadcast; their number is bounded by ``labelled``, so
 the broadcast is too.  Each document is compared with all of them in blocks
 of exact cosine products, and its nearest neighbours vote with their
@@ -26,6 +27,8 @@ LATENT = 48
 NEIGHBOURS = 25
 CLASSES = 32
 LAGS = (1, 2, 3, 4, 6, 8)
+# Of words against letter forms and repetition, which tell more about quality.
+WORD_WEIGHT = 0.5
 
 
 def _character_classes() -> np.ndarray:
@@ -40,11 +43,13 @@ def _character_classes() -> np.ndarray:
 
 
 _CLASS = _character_classes()
-FEATURES = CLASSES * CLASSES + len(LAGS) + 2
+TERMS = 1024
+FORMS = CLASSES * CLASSES + len(LAGS) + 2
+FEATURES = FORMS + TERMS
 
 
 def text_features(texts: list[bytes | None]) -> np.ndarray:
-    """One row per text: square roots of the shares of each pair of classes and of each kind of repetition."""
+    """One row per text: square roots of the shares of each pair of classes, kind of repetition and hashed word."""
     out = np.zeros((len(texts), FEATURES), dtype=np.float32)
     for a, b in blocks(texts):
         part = texts[a:b]
@@ -56,6 +61,8 @@ def text_features(texts: list[bytes | None]) -> np.ndarray:
         words, offsets = word_hashes(part, lower=True)
         n = np.maximum(np.diff(offsets), 1)
         owner = np.repeat(np.arange(len(part)), np.diff(offsets))
+        column = owner * TERMS + (words % np.uint64(TERMS)).astype(np.int64)
+        out[a:b, FORMS:] = np.bincount(column, minlength=len(part) * TERMS).reshape(len(part), TERMS) / n[:, None]
         for j, lag in enumerate(LAGS):
             same = (words[lag:] == words[:-lag]) & (owner[lag:] == owner[:-lag])
             out[a:b, CLASSES * CLASSES + j] = np.bincount(owner[lag:][same], minlength=len(part)) / n
@@ -73,13 +80,14 @@ def text_features(texts: list[bytes | None]) -> np.ndarray:
 class Neighbours:
     """Labelled latent vectors and the rotation that makes a text comparable with them."""
 
+    weight: np.ndarray
     mean: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
 
     def latent(self, features: np.ndarray) -> np.ndarray:
-        at = (features - self.mean) @ self.axes
+        at = (features * self.weight - self.mean) @ self.axes
         return at / np.maximum(np.linalg.norm(at, axis=1, keepdims=True), 1e-9)
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
@@ -111,10 +119,13 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     x = np.frombuffer(b"".join(rows["f"].to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
     if not len(x):
         empty = np.zeros((0, 0), dtype=np.float32)
-        return Neighbours(empty, empty, empty, np.zeros(0))
-    mean = x.mean(0)
-    _, axes = np.linalg.eigh((x - mean).T @ (x - mean))
-    model = Neighbours(mean, axes[:, -LATENT:].astype(np.float32), np.zeros(0), rows["label"].to_numpy().astype(float))
+        return Neighbours(empty, empty, empty, empty, np.zeros(0))
+    weight = np.ones(FEATURES, dtype=np.float32)
+    weight[FORMS:] = WORD_WEIGHT * np.log((1 + len(x)) / (1 + (x[:, FORMS:] > 0).sum(0)))
+    weighted = x * weight
+    mean = weighted.mean(0)
+    _, axes = np.linalg.eigh((weighted - mean).T @ (weighted - mean))
+    model = Neighbours(weight, mean, axes[:, -LATENT:].astype(np.float32), np.zeros(0), rows["label"].to_numpy().astype(float))
     model.vectors = model.latent(x)
     return model
 
