@@ -4,7 +4,9 @@
    occur elsewhere.  A document with less than the threshold share of such
    n-grams cannot have a partner and leaves.
    A home reports up to 255 occurrences of an n-gram; the total only ranks
-   n-grams by rarity, and all documents see the same one.
+   n-grams by rarity, and all documents see the same one.  The exchange uses
+   short fingerprints: an n-gram may wrongly count as shared, which costs a
+   little work, but every shared one is found.
 2. Documents with the same n-gram sets become one node.
 3. Two sets that reach the threshold share an n-gram among the first
    ``n - ceil(t n) + 1`` of each, whatever the order.  Rare n-grams come
@@ -70,6 +72,7 @@ def _shared_sets(docs: DataFrame, key: str, text: str, width: int, percent: int)
 
     def send(table: pa.Table) -> pa.Table:
         keys, _ = _shingle_sets(table["text"].to_pylist(), width)
+        keys = np.sort(kx.shortened(keys, buckets))
         first, n = _counts(keys)
         return kx.pack(table["home"][0].as_py(), keys[first], np.minimum(n, 255).astype(np.uint8), buckets)
 
@@ -88,7 +91,7 @@ def _shared_sets(docs: DataFrame, key: str, text: str, width: int, percent: int)
         keys, owner = _shingle_sets(texts, width)
         n = np.bincount(owner, minlength=len(texts))
         first, runs = _counts(keys)
-        rarity = np.repeat(kx.look_up(keys[first], replies, np.uint8, 0, buckets), runs)
+        rarity = np.repeat(kx.look_up(kx.shortened(keys[first], buckets), replies, np.uint8, 0, buckets), runs)
         common = np.bincount(owner[rarity > 0], minlength=len(texts))
         possible = (n > 0) & (100 * common >= percent * n)
         stay = possible[owner] & (rarity > 0)

@@ -35,6 +35,16 @@ def group_counts(docs: DataFrame, text: str) -> tuple[int, int]:
     return max(MIN_HOMES, parts), max(MIN_BUCKETS, parts)
 
 
+def shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys with a quotient of 32 bits, for exchanges that may take a few different fingerprints for one.
+
+    A bucket holds the keys of a few megabytes of text at any size of the table, so
+    about one key in 2,000 has the short key of another one.
+    """
+    n = np.uint64(buckets)
+    return (keys // n & np.uint64((1 << 32) - 1)) * n + keys % n
+
+
 def _packed(quotients: np.ndarray) -> bytes:
     """Steps between quotients below 2**56, modulo 2**56: all lowest bytes first, all highest last."""
     steps = np.diff(quotients, prepend=np.uint64(0))

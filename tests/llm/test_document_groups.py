@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from opsight.llm import key_exchange
 from opsight.llm.jaccard_join import similar_documents
 from opsight.llm.components import components
 from opsight.llm.source_mix import apportion, mix_sources, word_count
@@ -61,6 +62,12 @@ def test_groups_match_direct_comparison(texts):
     assert similar_documents(texts.limit(0)).count() == 0
 
 
+def test_short_fingerprints_keep_their_bucket_and_order():
+    keys = np.random.default_rng(1).integers(0, 1 << 64, 1000, dtype=np.uint64)
+    short = key_exchange.shortened(keys, 300)
+    assert (short % 300 == keys % 300).all() and (short // 300 == keys // 300 % (1 << 32)).all()
+
+
 def test_large_cluster_is_joined_across_blocks(spark, monkeypatch):
     from opsight.llm import jaccard_join
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 8)
