@@ -25,9 +25,9 @@ from .text_blocks import Runs, blocks, run_starts, word_hashes
 
 #: Usual wordings of licence notices; digits stand for any version or year.
 NOTICES = {
-    "Apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
+    "Apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", "License: Apache 2.0", "Apache 2.0 licensed",
                "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "BSD": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
+    "BSD": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause", "BSD 2-Clause License", "BSD licensed",
             "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "CC BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC BY-NC": ["Licensed under CC BY-NC 4.0",
@@ -35,10 +35,13 @@ NOTICES = {
     "CC BY-SA": ["Licensed under CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-or-later",
+            "License: GPL 3.0", "This program is free software: you can redistribute it and/or modify",
+            "it under the terms of the GNU General Public License as published by",
+            "You should have received a copy of the GNU General Public License",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License"],
     "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 2.1",
              "SPDX-License-Identifier: LGPL-2.1-only"],
-    "MIT": ["Released under the MIT License", "SPDX-License-Identifier: MIT",
+    "MIT": ["Released under the MIT License", "SPDX-License-Identifier: MIT", "MIT License", "License: MIT", "This project is MIT licensed.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
             "Licensed under the Mozilla Public License, version 2.0"],

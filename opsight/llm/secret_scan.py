@@ -4,7 +4,8 @@ Known forms are assignments to a secret's name, access key ids and long
 hexadecimal strings.  Any other long token with digits is put to a battery
 of randomness tests for its inferred encoding: chi-squared uniformity of
 its characters and of its character kinds, a runs test and a serial
-correlation test.  Ordinary identifiers fail one of them.  The tests'
+correlation test.  Ordinary identifiers fail one of them, and a token is no
+secret when words between separators make up most of it.  The tests'
 smallest p-values go through a Benjamini-Hochberg procedure over all tokens
 of a length class, which bounds the share of random strings turned away by
 chance; what is not turned away is reported as kind ``random``.
@@ -32,6 +33,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGIT = re.compile(r"[0-9]")
+WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{3,}")
 FALSE_DISCOVERIES = 0.01
 SPAN = "array<struct<at:int,kind:int,end:int>>"
 FOUND = pa.struct([("known", pa.list_(pa.struct([("at", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
@@ -46,6 +48,8 @@ def _tail(z: float) -> float:
 
 def randomness(token: str) -> float:
     """Smallest p-value of the battery times the number of tests, at most 1: low means not random."""
+    if 2 * sum(len(part) for part in re.split("[+/_=-]", token) if WORD.fullmatch(part)) > len(token):
+        return 0.0
     groups = [("0123456789", 10), ("abcdefghijklmnopqrstuvwxyz", 26), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 26), ("+/_-", 2)]
     body = token.rstrip("=")
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", body):
