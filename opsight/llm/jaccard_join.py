@@ -37,7 +37,7 @@ from .tables import stored
 from .text_blocks import Runs, blocks, run_starts, word_hashes
 
 BLOCK_NODES = 800
-SLAB = 8192
+SLAB = 2048
 LINKS = "u long, v long"
 
 

@@ -25,6 +25,7 @@ from .text_blocks import Runs, blocks, run_starts, word_hashes
 LABELLED = 4000
 LATENT = 48
 NEIGHBOURS = 25
+ROWS = 256
 CLASSES = 32
 LAGS = (1, 2, 3, 4, 6, 8)
 # Of words against letter forms and repetition, which tell more about quality.
@@ -94,13 +95,11 @@ class Neighbours:
         """Share of the neighbours' votes for label 1, between 0 and 1."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
-        k, out = min(NEIGHBOURS, len(self.labels)), []
-        for low in range(0, len(texts), 512):
-            near = self.latent(text_features(texts[low:low + 512])) @ self.vectors.T
-            top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            weight = np.maximum(np.take_along_axis(near, top, 1), 1e-6).astype(np.float64) ** 4
-            out.append((weight * self.labels[top]).sum(1) / weight.sum(1))
-        return np.clip(np.concatenate([np.zeros(0), *out]), 0, 1)
+        k = min(NEIGHBOURS, len(self.labels))
+        near = self.latent(text_features(texts)) @ self.vectors.T
+        top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        weight = np.maximum(np.take_along_axis(near, top, 1), 1e-6).astype(np.float64) ** 4
+        return np.clip((weight * self.labels[top]).sum(1) / weight.sum(1), 0, 1)
 
 
 def fit_neighbours(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -133,7 +132,12 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 def quality_score(model: Neighbours, spark) -> Column:
     """A function of a text column; null and empty texts are scored like any other."""
     held = spark.sparkContext.broadcast(model)
-    score = F.arrow_udf(lambda texts: pa.array(held.value.score(texts.to_pylist()), pa.float64()), "double")
+
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = [held.value.score(texts.slice(low, ROWS).to_pylist()) for low in range(0, len(texts), ROWS)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
+
+    score = F.arrow_udf(scores, "double")
     return lambda text: score(F.coalesce(F.col(text).cast("binary"), F.lit(b"")))
 
 

@@ -14,6 +14,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+# Bytes hashed at once: every temporary array takes eight times as much.
+BLOCK_BYTES = 1 << 18
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1B54A32D192ED03
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -27,7 +29,7 @@ def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """base**i and base**-i modulo 2**64 for i below n (kept for the next block)."""
     held = _POWERS.get(base)
     if held is None or len(held[0]) < n:
-        size = max(n, 1 << 20)
+        size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2))
         held = tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, b, dtype=np.uint64)]))
                      for b in (base, pow(base, -1, 1 << 64)))
         _POWERS[base] = held
@@ -41,7 +43,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def blocks(texts: Sequence[bytes | None], limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def blocks(texts: Sequence[bytes | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts of about ``limit`` bytes (a longer text stands alone)."""
     first, size = 0, 0
     for i, text in enumerate(texts):
