@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsight.operators.models import auc
-from opsight.plans import contact_models, people_models, pipelines, sales_forecasts, series_jobs, text_models
+from opsight.plans import contact_models, credit_models, people_models, pipelines, sales_forecasts, series_jobs, text_models
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +75,38 @@ def test_boosted_forecast_tells_what_it_used(spark, base):
 def test_staff_sentiment_on_held_out_answers(spark, sf001):
     out = text_models.staff_sentiment(spark, sf001)
     assert out.agg(F.avg((F.col("sentiment") == F.col("predicted")).cast("double"))).first()[0] >= 0.8
+
+
+def test_forest_report_agrees_with_the_scored_cases(spark, base):
+    rows = {(r.kind, r.name): r for r in contact_models.promoter_forest_report(spark, base).collect()}
+    cases = contact_models.promoter_forest(spark, base).collect()
+    assert len(rows) == 18 and abs(sum(r.value for (kind, _), r in rows.items() if kind == "importance") - 1) < 1e-9
+    assert rows["count", "tp"].value == sum(c.promoter and c.predicted for c in cases)
+    assert rows["count", "fp"].value == sum(not c.promoter and c.predicted for c in cases)
+    assert sum(r.value for (kind, _), r in rows.items() if kind == "count") == len(cases)
+    good, bad = [c.probability for c in cases if c.promoter], [c.probability for c in cases if not c.promoter]
+    area = sum((g > b) + (g == b) / 2 for g in good for b in bad) / len(good) / len(bad)
+    assert abs(rows["score", "auc"].value - area) < 1e-9 and rows["score", "auc"].grade == ("good" if area > 0.75 else "poor")
+
+
+def test_each_approval_run_adds_one_row(spark, base, tmp_path):
+    first = credit_models.approval_run_metrics(spark, base, str(tmp_path / "runs")).collect()
+    both = credit_models.approval_run_metrics(spark, base, str(tmp_path / "runs")).collect()
+    assert len(first) == 1 and len(both) == 2 and first[0] in both
+    assert first[0].threshold in credit_models.CUTOFFS and first[0].tp + first[0].fp + first[0].tn + first[0].fn > 0
+
+
+def test_outlier_segments_hold_every_case_once(spark, base):
+    rows = contact_models.case_outlier_segments(spark, base).collect()
+    cases = contact_models.case_pca_outliers(spark, base).cache()
+    assert sum(r.cases for r in rows) == cases.count()
+    assert sum(r.cases for r in rows if r.outlier) == cases.where("outlier").count()
+    assert sum(r.low_rated_outliers for r in rows) == cases.where("low_rated_outlier").count()
+
+
+def test_normality_tells_a_bell_curve_from_a_tail(spark):
+    from statistics import NormalDist
+    points = [(i + 0.5) / 400 for i in range(400)]
+    rows = [(NormalDist(5, 2).inv_cdf(p), p ** 6) for p in points]
+    got = {r["column"]: r.normal for r in contact_models.anderson_darling(spark.createDataFrame(rows, "bell double, tail double"), ["bell", "tail"]).collect()}
+    assert got == {"bell": True, "tail": False}
