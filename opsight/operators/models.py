@@ -281,16 +281,14 @@ def choose_k(sweep: Sequence[tuple[int, float]], rule: str = "cost_ratio") -> in
     return max(cands)[1] if cands else ks[0]
 
 
-def pca_segments(df: DataFrame, key: str, features: Sequence[str], ks: Sequence[int] = tuple(range(1, 11)),
-                 seed: int = 42, variance: float = 0.8) -> DataFrame:
-    """Segments from standardised features: PCA to ``variance`` explained (at least 2), k by cost ratio, k-means.
+def component_clusters(df: DataFrame, key: str, features: Sequence[str], ks: Sequence[int] = tuple(range(1, 11)),
+                       seed: int = 42, variance: float = 0.8) -> tuple[DataFrame, list[str], list[list[float]]]:
+    """Clusters of standardised features: PCA to ``variance`` explained (at least 2), k by cost ratio, k-means.
 
-    Returns one row per key with the chosen k, the cluster, the first two
-    component scores, and each feature's cluster mean scaled 0-100 across clusters.
+    Returns (rows with their component scores and cluster, names of the scores, centres).
     """
     from pyspark.ml.feature import PCA, VectorAssembler
     from pyspark.ml.functions import vector_to_array
-    from pyspark.sql import Window
 
     base = df.fillna(0.0, list(features))
     z, _ = standardize(base, features, population=False, fill=0.0)
@@ -308,7 +306,19 @@ def pca_segments(df: DataFrame, key: str, features: Sequence[str], ks: Sequence[
     pcs = [f"pc{i + 1}" for i in range(k_pc)]
     scores = scores.select(key, *features, *[F.col("__pc")[i].alias(p) for i, p in enumerate(pcs)]).cache()
     k = choose_k(sweep_k(scores, pcs, ks, seed))
-    assigned, _, _ = kmeans_cluster(scores, pcs, k, seed)
+    assigned, centers, _ = kmeans_cluster(scores, pcs, k, seed)
+    return assigned, pcs, centers
+
+
+def pca_segments(df: DataFrame, key: str, features: Sequence[str], ks: Sequence[int] = tuple(range(1, 11)),
+                 seed: int = 42, variance: float = 0.8) -> DataFrame:
+    """Segments of ``component_clusters``: one row per key with the number of clusters, the cluster, the first two
+    component scores, and each feature's cluster mean scaled 0-100 across clusters.
+    """
+    from pyspark.sql import Window
+
+    assigned, _, centers = component_clusters(df, key, features, ks, seed, variance)
+    k = len(centers)
     prof = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"__m_{c}") for c in features])
     whole = Window.partitionBy()
     for c in features:

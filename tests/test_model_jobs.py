@@ -2,12 +2,13 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from opsight.operators.models import auc
-from opsight.plans import contact_models, credit_models, people_models, pipelines, sales_forecasts, series_jobs, text_models
+from opsight.plans import clusterings, contact_models, credit, credit_models, people_models, pipelines, sales_forecasts, series_jobs, text_models
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,27 @@ def test_normality_tells_a_bell_curve_from_a_tail(spark):
     rows = [(NormalDist(5, 2).inv_cdf(p), p ** 6) for p in points]
     got = {r["column"]: r.normal for r in contact_models.anderson_darling(spark.createDataFrame(rows, "bell double, tail double"), ["bell", "tail"]).collect()}
     assert got == {"bell": True, "tail": False}
+
+
+def test_cluster_quality_of_applications_by_direct_computation(spark, base):
+    got = {r.run: r for r in clusterings.cluster_quality(spark, base).collect()}
+    assert set(got) == {"applications", "staff", "customers"} and all(r.clusters > 1 and -1 <= r.silhouette <= 1 for r in got.values())
+    features = credit_models.CLUSTER_FEATURES
+    rows = credit.applications(spark, base).join(credit_models.application_clusters(spark, base), "application_id").select(
+        "cluster", *features).toPandas().fillna(0)
+    x, c = rows[features].to_numpy(dtype=float), rows["cluster"].to_numpy()
+    x = (x - x.mean(0)) / x.std(0)
+    groups = [x[c == i] for i in sorted(set(c))]
+    centres = [g.mean(0) for g in groups]
+    spread = [np.linalg.norm(g - m, axis=1).mean() for g, m in zip(groups, centres)]
+    worst = [max((spread[i] + spread[j]) / np.linalg.norm(centres[i] - centres[j]) for j in range(len(groups)) if j != i)
+             for i in range(len(groups))]
+    far = sum(((g - m) ** 2).sum() for g, m in zip(groups, centres)) / len(x)
+    width = []
+    for i in range(len(x)):
+        apart = ((x - x[i]) ** 2).sum(1)
+        mean = {k: apart[c == k].sum() / max(1, (c == k).sum() - (c[i] == k)) for k in set(c)}
+        a, b = mean.pop(c[i]), min(v for k, v in mean.items() if k != c[i])
+        width.append((b - a) / max(a, b) if (c == c[i]).sum() > 1 else 0)
+    r = got["applications"]
+    assert r.members == len(x) and np.allclose([r.silhouette, r.davies_bouldin, r.mean_squared_distance], [np.mean(width), np.mean(worst), far])
