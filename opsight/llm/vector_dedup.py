@@ -1,17 +1,22 @@
 """Near-duplicate vectors by cosine similarity.
 
-Equal vectors first become one node.  Nodes are spread over shards, each
-with a navigable small-world graph, and every node is searched in every
-shard.  After building, a shard audits itself: the beam doubles until a
-search finds what an exact comparison finds for a set of its own vectors.  A
-node whose beam comes back full of partners is compared with the whole shard
-instead, so a large group loses no link.  Similarities close to the
-threshold are computed again in double precision.
+Equal vectors first become one node.  Nodes are spread over shards of a few
+megabytes, each with a navigable small-world graph, and of any two shards one
+is searched for partners of the other's nodes.  After building, a shard audits
+itself: the beam doubles until a search finds what an exact comparison finds
+for a set of its own vectors.  A node whose beam comes back full of partners is
+compared with the whole shard instead, so a large group loses no link.
+Similarities close to the threshold are computed again in double precision.
+
+Graphs are stored as one row for each node, and found pairs are counted in
+blocks, so the memory of a task depends neither on the number of vectors nor on
+the size of a group.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,60 +25,119 @@ from pyspark.sql import functions as F
 
 from ..session import read_table, ship_package
 from .components import components, spanning_links
-from .small_world import SmallWorld, build
+from .small_world import DEGREE, SmallWorld, build
 from .tables import stored
 
 SHARDS = 8
-SHARD_ROWS = 250_000
-QUERY_ROWS = 20_000
+SHARD_BYTES = 32 << 20
+SEEN_BYTES = 32 << 20
+BLOCK_PAIRS = 1 << 22
+CLOSE = 1e-4
 AUDITED = 128
 RECALL = 0.99
-INDEX = "dim int, shard int, width int, nodes binary, copies binary, vectors binary, graphs binary, sizes array<int>"
-
-
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks()
-    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
-
-
-def _unit(x: np.ndarray) -> np.ndarray:
-    x = x / np.abs(x).max(axis=1, keepdims=True)
-    return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float64)
-
-
-def _pairs(world: SmallWorld, exact: np.ndarray, q: np.ndarray, width: int, least: float) -> tuple:
-    """(query, node) of all pairs found with a cosine of at least ``least``."""
-    short, xs, ys = q.astype(np.float32), [], []
-    step = max(64, (32 << 20) // max(1, len(exact)))
-    for low in range(0, len(q), step):
-        ids, near = world.search(short[low:low + step], min(width, len(exact)))
-        full = near[:, -1] >= least - 1e-4
-        x, y = np.nonzero((near >= least - 1e-4) & ~full[:, None])
-        xs.append(x + low)
-        ys.append(ids[x, y])
-        full = np.flatnonzero(full) + low
-        for start in range(0, len(full), 256):
-            some = full[start:start + 256]
-            x, y = np.nonzero(short[some] @ world.vectors.T >= least - 1e-4)
-            xs.append(some[x])
-            ys.append(y)
-    x, y = np.concatenate([np.zeros(0, np.int64), *xs]), np.concatenate([np.zeros(0, np.int64), *ys])
-    keep = np.ones(len(x), dtype=bool)
-    for low in range(0, len(x), 1 << 16):
-        part = slice(low, low + (1 << 16))
-        keep[part] = np.einsum("pd,pd->p", q[x[part]], exact[y[part]]) >= least
+
+
+class Vectors:
+    """Rows of a column of lists: as given, and as unit vectors in single or double precision."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        flat = column.combine_chunks()
+        self.given = flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
+        self.short = np.empty(self.given.shape, dtype=np.float32)
+        for low in range(0, len(self.given), 4096):
+            self.short[low:low + 4096] = self.exact(slice(low, low + 4096))
+
+    def exact(self, rows) -> np.ndarray:
+        x = self.given[rows].astype(np.float64)
+        x /= np.abs(x).max(axis=1, keepdims=True)
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _checked(q: Vectors, held: Vectors, x: np.ndarray, y: np.ndarray, near: np.ndarray, least: float) -> tuple:
+    """Those of the pairs whose cosine in double precision is at least ``least``."""
+    keep = near >= least
+    close = np.flatnonzero(np.abs(near - least) < CLOSE)
+    for low in range(0, len(close), 1 << 14):
+        some = close[low:low + (1 << 14)]
+        keep[some] = np.einsum("pd,pd->p", q.exact(x[some]), held.exact(y[some])) >= least
     return x[keep], y[keep]
 
 
-def _audited_width(world: SmallWorld, exact: np.ndarray, least: float) -> int:
+def _pairs(world: SmallWorld, held: Vectors, q: Vectors, rows: np.ndarray, width: int, least: float) -> Iterator[tuple]:
+    """(query, node) of all pairs found with a cosine of at least ``least``, at most about BLOCK_PAIRS at a time."""
+    n = len(held.short)
+    step, whole = max(64, SEEN_BYTES // n), max(1, BLOCK_PAIRS // n)
+    for low in range(0, len(rows), step):
+        some = rows[low:low + step]
+        ids, near = world.search(q.short[some], min(width, n))
+        full = near[:, -1] >= least - CLOSE
+        x, y = np.nonzero((near >= least - CLOSE) & ~full[:, None])
+        yield _checked(q, held, some[x], ids[x, y], near[x, y], least)
+        full = some[full]
+        for start in range(0, len(full), whole):
+            block = full[start:start + whole]
+            near = q.short[block] @ held.short.T
+            x, y = np.nonzero(near >= least - CLOSE)
+            yield _checked(q, held, block[x], y, near[x, y], least)
+
+
+def _audited_width(world: SmallWorld, held: Vectors, least: float) -> int:
     """Smallest tried beam that finds RECALL of the true partners, itself included, of some vectors."""
-    some, width = np.linspace(0, len(exact) - 1, min(AUDITED, len(exact))).astype(int), 16
-    true = int((exact[some] @ exact.T >= least).sum())
-    while width < len(exact) and len(_pairs(world, exact, exact[some], width, least)[0]) < RECALL * true:
+    n, width = len(held.short), 16
+    some = np.linspace(0, n - 1, min(AUDITED, n)).astype(int)
+    true = sum(int((held.exact(some) @ held.exact(slice(low, low + 4096)).T >= least).sum()) for low in range(0, n, 4096))
+    while width < n and sum(len(x) for x, _ in _pairs(world, held, held, some, width, least)) < RECALL * true:
         width *= 2
     return width
 
 
+def _graph_rows(world: SmallWorld) -> pa.ListArray:
+    """Neighbours of each node in all layers that hold it, the full graph first."""
+    layers = world.graphs[::-1]
+    held = sum((np.arange(len(layers[0])) < len(g)).astype(np.int32) for g in layers)
+    ends = np.concatenate([[0], np.cumsum(held)])
+    flat = np.empty((ends[-1], layers[0].shape[1]), dtype=np.int32)
+    for i, g in enumerate(layers):
+        flat[ends[:len(g)] + i] = g
+    return pa.ListArray.from_arrays(pa.array(ends * flat.shape[1], pa.int32()), pa.array(flat.ravel()))
+
+
+def _world(vectors: np.ndarray, rows: pa.ChunkedArray) -> SmallWorld:
+    """The graph whose rows ``_graph_rows`` made."""
+    rows = rows.combine_chunks()
+    flat = rows.flatten().to_numpy().reshape(-1, DEGREE)
+    held = np.diff(rows.offsets.to_numpy()) // DEGREE
+    first = np.cumsum(held) - held
+    return SmallWorld(vectors, [flat[first[held > i] + i] for i in range(held.max())][::-1])
+
+
+class _Links:
+    """Numbers of links and a spanning set of them, from blocks of pairs."""
+
+    def __init__(self, copies: np.ndarray):
+        self.copies, self.n = copies, np.zeros(len(copies), dtype=np.int64)
+        self.u, self.v, self.new = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+
+    def add(self, x: np.ndarray, y: np.ndarray, both: bool) -> None:
+        self.n += np.bincount(x, weights=self.copies[y], minlength=len(self.n)).astype(np.int64)
+        if both:
+            self.n += np.bincount(y, weights=self.copies[x], minlength=len(self.n)).astype(np.int64)
+        self.new.append((x, y))
+        if sum(len(x) for x, _ in self.new) >= BLOCK_PAIRS:
+            self.spanning()
+
+    def spanning(self) -> tuple[np.ndarray, np.ndarray]:
+        x, y = (np.concatenate([old, *[pair[i] for pair in self.new]]) for i, old in enumerate((self.u, self.v)))
+        self.u, self.v = spanning_links(x, y, len(self.n))
+        self.new = []
+        return self.u, self.v
+
+
+def _asks(one, other):
+    """Whether the nodes of one shard are looked up in another: true for just one order of any two shards."""
+    return (one != other) & ((other > one) == ((one + other) % 2 == 0))
+
+
 def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row.
 
@@ -83,54 +147,54 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     vectors of their own.  component_id is the smallest id reachable by links.
     """
     ship_package(rows.sparkSession)
-    given = rows.select(F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("v"))
+    number = "float" if rows.select(vector).schema[0].dataType.simpleString() == "array<float>" else "double"
+    given = rows.select(F.col(key).alias("vec_id"), F.col(vector).cast(f"array<{number}>").alias("v"))
     usable = F.coalesce((F.size("v") > 0) & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (
         F.abs(x) == float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
     given = stored(given.withColumn("node", F.when(usable, F.xxhash64("v"))), "vectors")
     nodes = given.where("node is not null").groupBy("node").agg(
         F.first("v").alias("v"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least"))
     nodes = stored(nodes.withColumn("dim", F.size("v")), "vector-nodes")
-    n = nodes.count()
-    shards, parts = max(SHARDS, math.ceil(n / SHARD_ROWS)), max(1, math.ceil(n / QUERY_ROWS))
+    size = nodes.agg(F.sum(F.col("dim").cast("long") * (4 if number == "float" else 8) + 4 * DEGREE + 16)).first()[0] or 0
+    shards = max(SHARDS, math.ceil(size / SHARD_BYTES))
+    graph = f"dim int, shard int, node long, copies long, v array<{number}>, place int, width int, near array<int>"
 
     def index(table: pa.Table) -> pa.Table:
         table = table.take(pa.array(np.argsort(table["node"].to_numpy())))
-        exact = _unit(_matrix(table["v"]))
-        world = build(exact.astype(np.float32))
-        return pa.table({
-            "dim": table["dim"][:1], "shard": table["shard"][:1].cast(pa.int32()),
-            "width": pa.array([_audited_width(world, exact, least)], pa.int32()),
-            "nodes": [table["node"].to_numpy().tobytes()], "copies": [table["copies"].to_numpy().tobytes()],
-            "vectors": [exact.tobytes()], "graphs": [b"".join(g.tobytes() for g in world.graphs)],
-            "sizes": pa.array([[len(g) for g in world.graphs]], pa.list_(pa.int32()))})
+        held = Vectors(table["v"])
+        world = build(held.short)
+        width = _audited_width(world, held, least)
+        table = table.append_column("place", pa.array(np.arange(len(table)), pa.int32()))
+        return table.append_column("width", pa.array(np.full(len(table), width), pa.int32())).append_column(
+            "near", _graph_rows(world))
 
     def search(queries: pa.Table, held: pa.Table) -> pa.Table:
-        empty = pa.table({c: pa.array([], pa.int64()) for c in ("u", "v", "n")})
-        if not len(queries) or not len(held):
-            return empty
-        ids = np.frombuffer(held["nodes"][0].as_py(), dtype=np.int64)
-        copies = np.frombuffer(held["copies"][0].as_py(), dtype=np.int64)
-        exact = np.frombuffer(held["vectors"][0].as_py(), dtype=np.float64).reshape(len(ids), -1)
-        sizes = held["sizes"][0].as_py()
-        flat = np.frombuffer(held["graphs"][0].as_py(), dtype=np.int32).reshape(sum(sizes), -1)
-        world = SmallWorld(exact.astype(np.float32), np.split(flat, np.cumsum(sizes)[:-1]))
-        own = queries["node"].to_numpy()
-        x, y = _pairs(world, exact, _unit(_matrix(queries["v"])), held["width"][0].as_py(), least)
-        other = own[x] != ids[y]
-        x, y = x[other], y[other]
-        links = np.bincount(x, weights=copies[y], minlength=len(own)).astype(np.int64)
-        u, v = spanning_links(x, y + len(own), len(own) + len(ids))
-        every, some = np.concatenate([own, ids]), np.flatnonzero(links)
-        return pa.table({"u": np.concatenate([every[u], own[some]]),
-                         "v": pa.array(np.concatenate([every[v], own[some]]), pa.int64()),
-                         "n": np.concatenate([np.zeros(len(u), np.int64), links[some]])})
-
-    placed = nodes.withColumn("shard", F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(shards)).cast("int"))
-    graphs = stored(placed.select("dim", "shard", "node", "copies", "v").groupBy("dim", "shard").applyInArrow(
-        index, INDEX), "vector-graphs")
-    queries = nodes.select("dim", "node", "v", F.pmod(F.xxhash64(F.lit(2), "node"), F.lit(parts)).cast("int").alias(
-        "part"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    held = graphs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        own = held["part"][0].as_py() == held["shard"][0].as_py() if len(held) else False
+        if not len(held) or not (own or len(queries)):
+            return pa.table({c: pa.array([], pa.int64()) for c in ("u", "v", "n")})
+        held = held.take(pa.array(np.argsort(held["place"].to_numpy())))
+        vectors, n = Vectors(held["v"]), len(held)
+        world = _world(vectors.short, held["near"])
+        asked = vectors if own else Vectors(queries["v"])
+        every = [held["node"].to_numpy()] if own else [held["node"].to_numpy(), queries["node"].to_numpy()]
+        copies = [held["copies"].to_numpy()] if own else [held["copies"].to_numpy(), queries["copies"].to_numpy()]
+        every, links = np.concatenate(every), _Links(np.concatenate(copies))
+        for x, y in _pairs(world, vectors, asked, np.arange(len(asked.short)), held["width"][0].as_py(), least):
+            if own:
+                x, y = x[x != y], y[x != y]
+            links.add(x if own else x + n, y, both=not own)
+        u, v = links.spanning()
+        some = np.flatnonzero(links.n)
+        return pa.table({"u": np.concatenate([every[u], every[some]]), "v": np.concatenate([every[v], every[some]]),
+                         "n": np.concatenate([np.zeros(len(u), np.int64), links.n[some]])})
+
+    placed = nodes.select("dim", F.pmod(F.xxhash64(F.lit(1), "node"), F.lit(shards)).cast("int").alias("shard"), "node", "copies", "v")
+    graphs = stored(placed.groupBy("dim", "shard").applyInArrow(index, graph), "vector-graphs")
+    all_shards = F.sequence(F.lit(0), F.lit(shards - 1))
+    queries = placed.withColumnRenamed("shard", "part").withColumn("shard", F.explode(F.filter(
+        all_shards, lambda shard: _asks(F.col("part"), shard))))
+    held = graphs.withColumn("part", F.explode(F.filter(
+        all_shards, lambda part: (part == F.col("shard")) | _asks(part, F.col("shard")))))
     keys = ["dim", "shard", "part"]
     found = stored(queries.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(
         search, "u long, v long, n long"), "vector-links")
