@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from opsight.operators import models
 from opsight.operators.models import auc, best_threshold, metrics_from_counts, upsample
 from opsight.session import read_table
 
@@ -128,3 +129,14 @@ def test_unset_checkpoint_folder_is_an_error_on_a_cluster():
                               sparkContext=SimpleNamespace(master="spark://head:7077"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         ensure_checkpoint_dir(session)
+
+
+def test_clusters_of_few_rows_are_sought_in_one_task(spark):
+    rows = [(i, float(i % 7), float(i % 3), float(i)) for i in range(90)]
+    df = spark.createDataFrame(rows, "id int, a double, b double, c double").repartition(8)
+    found, columns, centres = models.component_clusters(df, "id", ["a", "b", "c"], ks=(1, 2, 3))
+    assert found.rdd.getNumPartitions() == 1 and found.count() == 90
+    quality = models.cluster_quality(found, columns, centres)
+    apart = found.toPandas()
+    want = sum(((apart[c] - apart["cluster"].map(lambda i: centres[i][j])) ** 2).mean() for j, c in enumerate(columns))
+    assert abs(quality["mean_squared_distance"] - want) < 1e-9
