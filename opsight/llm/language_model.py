@@ -1,8 +1,9 @@
 """Scores of whole texts by a language model learned from the same corpus.
 
-Learning reads the training texts three times in Spark tasks: to count how
-subwords follow each other in each kind of text, and twice to train the
-attention weights, which tasks improve on their own texts and Spark averages.
+Learning encodes the training texts once and reads their subwords in Spark
+tasks: to find the frequent ones and the kinds of text, to count how subwords
+follow each other in each kind, and twice to train the attention weights, which
+tasks improve on their own texts and Spark averages.
 Scoring runs where the words are looked up: an exchange of word fingerprints
 gives every group of documents the corpus count of each of its words, for
 the word-frequency score that the model is compared with.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,12 +27,11 @@ from ..session import read_table, ship_package
 from . import key_exchange as kx
 from .attention import HALF, Attention, LanguageModel, Subwords, windows
 from .quality import held_out
-from .tables import some_texts, stored
+from .tables import stored
 from .text_blocks import blocks, word_hashes
 
 KINDS = 8
 SLOTS = 1024
-OUTLINE_TEXTS = 2000
 ROUNDS = 2
 STEP = 512
 
@@ -42,28 +42,95 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _outline(texts: list[bytes], subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the frequent subwords and centres of the kinds of text, from a bounded number of texts."""
-    ids, offsets = subwords(texts)
-    n = np.bincount(ids, minlength=subwords.end + 1)
-    n[subwords.end] = n.max() + 1
-    slot_of = np.full(subwords.end + 1, SLOTS, dtype=np.int64)
+def _slots(n: np.ndarray) -> np.ndarray:
+    """Slot of each subword from its count: one for each of the SLOTS most frequent, one for all others; an end has the first."""
+    n = n.copy()
+    n[-1] = n.max() + 1
+    slot_of = np.full(len(n), SLOTS, dtype=np.int64)
     top = np.argsort(-n, kind="stable")[:SLOTS]
     top = top[n[top] > 0]
     slot_of[top] = np.arange(len(top))
     slot_of[slot_of == SLOTS] = len(top)
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    shares = np.zeros((len(texts), len(top) + 1), dtype=np.float32)
-    np.add.at(shares, (owner, slot_of[ids]), 1)
-    shares = np.sqrt(shares / np.maximum(shares.sum(1, keepdims=True), 1))
-    centres = shares[:1]
-    while len(centres) < min(KINDS, len(shares)):
-        centres = np.concatenate([centres, shares[[(shares @ centres.T).max(1).argmin()]]])
+    return slot_of
+
+
+def _stored_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids and positions of texts that were stored as ids."""
+    return np.frombuffer(b"".join(texts), np.int32), np.cumsum([0, *[len(t) // 4 for t in texts]])
+
+
+def _shares(ids: np.ndarray, offsets: np.ndarray, slot_of: np.ndarray, slots: int) -> np.ndarray:
+    """Unit vectors of the texts: square roots of the shares of their slots."""
+    n = len(offsets) - 1
+    owner = np.repeat(np.arange(n), np.diff(offsets))
+    count = np.bincount(owner * slots + slot_of[ids], minlength=n * slots).reshape(n, slots)
+    return np.sqrt(count / np.diff(offsets)[:, None]).astype(np.float32)
+
+
+def _added(table: pa.Table) -> pa.Table:
+    total = reduce(np.add, (np.frombuffer(w.as_py()) for w in table["w"]))
+    return pa.table({"w": [total.tobytes()], "n": [sum(table["n"].to_pylist())]})
+
+
+def _sum(parts: DataFrame) -> tuple[np.ndarray | None, int]:
+    """Sum of the packed arrays ``w``, and of ``n``."""
+    sums = parts.groupBy(F.pmod(F.xxhash64("w"), F.lit(16))).applyInArrow(_added, "w binary, n long").toArrow()
+    return (_added(sums)["w"][0].as_py() if len(sums) else None), sum(sums["n"].to_pylist())
+
+
+def _kinds(data: DataFrame, slot_of: np.ndarray, slots: int) -> np.ndarray:
+    """Centres of the kinds of text: spherical k-means over all texts, started from texts that are far apart.
+
+    A start is drawn with a chance that grows with the distance to the earlier ones; the draw depends on the text alone.
+    """
+    held = data.sparkSession.sparkContext.broadcast(slot_of)
+
+    def each(batches):
+        for batch in batches:
+            texts = batch["ids"].to_pylist()
+            for a, b in blocks(texts):
+                yield texts[a:b], _shares(*_stored_ids(texts[a:b]), held.value, slots)
+
+    def regroup(centres):
+        def run(batches):
+            sums, n = np.zeros((len(centres), slots)), 0
+            for _, shares in each(batches):
+                kind = (shares @ centres.T).argmax(1)
+                for k in np.unique(kind):
+                    sums[k] += shares[kind == k].sum(0)
+                n += len(shares)
+            yield pa.RecordBatch.from_pydict({"w": [sums.tobytes()], "n": [n]})
+
+        total, n = _sum(data.mapInArrow(run, "w binary, n long"))
+        if not n:
+            return centres
+        sums = np.frombuffer(total).reshape(-1, slots)
+        size = np.linalg.norm(sums, axis=1, keepdims=True)
+        return np.where(size > 0, sums / np.maximum(size, 1e-9), centres).astype(np.float32)
+
+    def draw(centres):
+        def run(batches):
+            best = None
+            for texts, shares in each(batches):
+                apart = 1 - (shares @ centres.T).max(1)
+                chance = np.array([(zlib.crc32(t) + 1) / (2 ** 32 + 1) for t in texts])
+                turn = np.where(apart > 1e-5, -np.log(chance) / np.maximum(apart, 1e-5), np.inf)
+                i = int(turn.argmin())
+                if turn[i] < np.inf and (best is None or turn[i] < best[0]):
+                    best = turn[i], shares[i].tobytes()
+            if best:
+                yield pa.RecordBatch.from_pydict({"turn": [best[0]], "share": [best[1]]})
+
+        return data.mapInArrow(run, "turn double, share binary").orderBy("turn", "share").first()
+
+    centres = regroup(np.full((1, slots), slots ** -0.5, dtype=np.float32))
+    while len(centres) < KINDS and (far := draw(centres)):
+        centres = np.concatenate([centres, np.frombuffer(far.share, np.float32)[None]])
     for _ in range(20):
-        kind = (shares @ centres.T).argmax(1)
-        centres = np.stack([shares[kind == k].sum(0) if (kind == k).any() else centres[k] for k in range(len(centres))])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return slot_of, centres
+        before, centres = centres, regroup(centres)
+        if np.allclose(before, centres, atol=1e-6):
+            break
+    return centres
 
 
 def _follow_tables(code: np.ndarray, n: np.ndarray, slots: int, kinds: int) -> tuple[np.ndarray, Attention]:
@@ -88,7 +155,7 @@ def _follow_tables(code: np.ndarray, n: np.ndarray, slots: int, kinds: int) -> t
     return np.ascontiguousarray(count.transpose(1, 2, 0), dtype=np.float16).reshape(-1, kinds), attention
 
 
-def lessons(texts: list[bytes], subwords: Subwords, model: LanguageModel, turn: int) -> Iterator[tuple[np.ndarray, ...]]:
+def lessons(texts: list[bytes], subwords: Callable, model: LanguageModel, turn: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The windows of all texts that a round learns from, mixed, at most STEP at a time.
 
     Rounds take turns along each text, so together they have every window once.
@@ -106,30 +173,50 @@ def lessons(texts: list[bytes], subwords: Subwords, model: LanguageModel, turn:
 def train(texts: DataFrame, key: str, text: str, ranks_held: Broadcast) -> tuple[Broadcast, Attention]:
     """Learn from every text of the table: the broadcast tables and the attention weights.
 
-    The frequent subwords and the kinds of text are outlined on OUTLINE_TEXTS
-    texts; all counts cover all texts.  Attention learns from every window of
-    every text once, in ROUNDS rounds.
+    Texts are encoded once and stored as subword ids.  The frequent subwords, the
+    kinds of text and all counts come from all texts.  Attention learns from
+    every window of every text once, in ROUNDS rounds.
     """
     spark = texts.sparkSession
     ship_package(spark)
     ranks = ranks_held.value
-    data = texts.select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    few = some_texts(texts, key, text, OUTLINE_TEXTS)
-    slot_of, centres = _outline(few or [b""], Subwords.shared(ranks))
-    slots, kinds = int(slot_of.max()) + 1, len(centres)
+    end = len(ranks_held.value)
+
+    def encode(batches):
+        subwords = Subwords.shared(ranks_held.value)
+        for batch in batches:
+            held = batch["text"].to_pylist()
+            for a, b in blocks(held):
+                ids, offsets = subwords(held[a:b])
+                ids = ids.astype(np.int32)
+                yield pa.RecordBatch.from_pydict({"ids": pa.array([ids[i:j].tobytes() for i, j in zip(offsets, offsets[1:])], pa.binary())})
+
+    def occurrences(batches):
+        n = np.zeros(end + 1, dtype=np.int64)
+        for batch in batches:
+            n += np.bincount(_stored_ids(batch["ids"].to_pylist())[0], minlength=end + 1)
+        yield pa.RecordBatch.from_pydict({"id": np.flatnonzero(n), "n": n[n > 0]})
+
+    data = stored(texts.select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text")).mapInArrow(
+        encode, "ids binary"), "subwords")
+    seen = data.mapInArrow(occurrences, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(end + 1, dtype=np.int64)
+    n[seen["id"].to_numpy()] = seen["n"].to_numpy()
+    slot_of = _slots(n)
+    slots = int(slot_of.max()) + 1
+    centres = _kinds(data, slot_of, slots)
+    kinds = len(centres)
     outline = spark.sparkContext.broadcast((slot_of, centres))
 
     def count(batches):
-        subwords, (slot_of, centres) = Subwords.shared(ranks_held.value), outline.value
+        slot_of, centres = outline.value
         pairs, rare = np.zeros(len(centres) * slots * slots, dtype=np.int32), np.zeros(len(slot_of), dtype=np.int64)
         for batch in batches:
-            held = batch["text"].to_pylist()
+            held = batch["ids"].to_pylist()
             for a, b in blocks(held):
-                ids, offsets = subwords(held[a:b])
-                slot, n = slot_of[ids], np.diff(offsets)
-                owner = np.repeat(np.arange(b - a), n)
-                shares = np.sqrt(np.bincount(owner * slots + slot, minlength=(b - a) * slots).reshape(b - a, slots))
-                kind = (shares.astype(np.float32) @ centres.T).argmax(1)
+                ids, offsets = _stored_ids(held[a:b])
+                slot, owner = slot_of[ids], np.repeat(np.arange(b - a), np.diff(offsets))
+                kind = (_shares(ids, offsets, slot_of, slots) @ centres.T).argmax(1)
                 before = np.concatenate([[0], slot[:-1]])
                 before[offsets[:-1]] = slot_of[-1]
                 np.add.at(pairs, (kind[owner] * slots + before) * slots + slot, 1)
@@ -148,24 +235,18 @@ def train(texts: DataFrame, key: str, text: str, ranks_held: Broadcast) -> tuple
     for turn in range(ROUNDS):
 
         def improve(batches, turn=turn, start=attention.weights):
-            subwords, model, memory, seen = Subwords.shared(ranks_held.value), held.value, {}, 0
+            model, memory, seen = held.value, {}, 0
             attention = Attention(dict(start))
             for batch in batches:
-                for context, scored, real in lessons(batch["text"].to_pylist(), subwords, model, turn):
+                for context, scored, real in lessons(batch["ids"].to_pylist(), _stored_ids, model, turn):
                     attention.learn(context, model.given(context, scored), real, memory)
                     seen += 1
             weights = np.concatenate([w.ravel() for w in attention.weights.values()]).astype(np.float64) * seen
             yield pa.RecordBatch.from_pydict({"w": [weights.tobytes()], "n": [seen]})
 
-        def add(table: pa.Table) -> pa.Table:
-            total = reduce(np.add, (np.frombuffer(w.as_py()) for w in table["w"]))
-            return pa.table({"w": [total.tobytes()], "n": [sum(table["n"].to_pylist())]})
-
-        sums = data.mapInArrow(improve, "w binary, n long").groupBy(F.pmod(F.xxhash64("w"), F.lit(16))).applyInArrow(
-            add, "w binary, n long").toArrow()
-        seen = sum(sums["n"].to_pylist())
+        total, seen = _sum(data.mapInArrow(improve, "w binary, n long"))
         if seen:
-            flat, at = reduce(np.add, (np.frombuffer(w.as_py()) for w in sums["w"])) / seen, 0
+            flat, at = np.frombuffer(total) / seen, 0
             for name, w in attention.weights.items():
                 attention.weights[name] = flat[at:at + w.size].reshape(w.shape).astype(np.float32)
                 at += w.size
