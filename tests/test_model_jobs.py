@@ -68,7 +68,9 @@ def test_a_week_without_ratings_keeps_its_place():
 
 
 def test_boosted_forecast_tells_what_it_used(spark, base):
-    row = sales_forecasts.sales_boosted_forecast(spark, base).first()
+    out = sales_forecasts.sales_boosted_forecast(spark, base)
+    row = out.first()
+    assert out.rdd.getNumPartitions() == 1  # few rows, few tasks
     shares = [row[f"importance_{name}"] for name in sales_forecasts.BOOSTED_FEATURES]
     assert abs(sum(shares) - 1) < 1e-6 and row.lower <= row.upper
 
