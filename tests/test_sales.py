@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from opsight.plans import sales as S
+from opsight.plans.sales_common import sale_lines
 
 from helpers import assert_same, duck
 
@@ -51,3 +53,30 @@ def test_matches_sql(spark, data_root, base_name, fn, sql, ddl):
     import os
     base = os.path.join(data_root, base_name)
     assert_same(fn(spark, base), duck(base), sql, expected_ddl=ddl)
+
+
+@pytest.fixture(scope="module")
+def many_sales(spark, tmp_path_factory):
+    """Folder with 1.2 million sale lines, every thousandth of them loaded twice."""
+    base = str(tmp_path_factory.mktemp("many_sales"))
+    day = F.lit("2024-01-01").cast("date")
+    lines = spark.range(1_200_000, numPartitions=2).select(
+        F.col("id").alias("sale_id"), day.alias("sale_date"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+        (F.col("id") % 1000).alias("customer_id"), (F.col("id") % 7).alias("product_id"), F.lit(2).cast("long").alias("quantity"),
+        F.lit(1).cast("long").alias("channel_id"), F.lit(1).cast("long").alias("region_id"), F.lit(1).cast("long").alias("promotion_id"))
+    lines.union(lines.where("sale_id % 1000 = 0")).write.parquet(f"{base}/purchases.parquet")
+    spark.range(7).select(F.col("id").alias("product_id"), F.lit("water").alias("category")).write.parquet(f"{base}/products.parquet")
+    return base
+
+
+def tasks_and_rows(df):
+    """Number of partitions, and of rows in all and in the largest."""
+    sizes = [r[0] for r in df.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    return df.rdd.getNumPartitions(), sum(sizes), max(sizes)
+
+
+def test_customer_favourites_read_lines_in_bounded_tasks(spark, many_sales):
+    tasks, rows, largest = tasks_and_rows(sale_lines(spark.read.parquet(f"{many_sales}/purchases.parquet")))
+    assert tasks == 13 and rows == 1_200_000 and largest < 110_000
+    found = S.customer_favourites(spark, many_sales)
+    assert found.count() == found.where("purchases = 1200 AND favourite_category = 'water'").count() == 1000
