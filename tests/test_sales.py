@@ -80,3 +80,13 @@ def test_customer_favourites_read_lines_in_bounded_tasks(spark, many_sales):
     assert tasks == 13 and rows == 1_200_000 and largest < 110_000
     found = S.customer_favourites(spark, many_sales)
     assert found.count() == found.where("purchases = 1200 AND favourite_category = 'water'").count() == 1000
+
+
+def test_active_promotions_keep_to_bounded_tasks(spark, many_sales):
+    spark.createDataFrame([(1, 10, "2024-01-01", "2024-01-31"), (2, 20, "2023-12-01", "2024-01-01"), (3, 5, "2024-01-02", "2024-02-01")],
+                          "promotion_id long, discount_pct int, start_date string, end_date string").withColumns(
+        {c: F.col(c).cast("date") for c in ("start_date", "end_date")}).write.parquet(f"{many_sales}/promotions.parquet")
+    found = S.active_promotions(spark, many_sales)
+    tasks, rows, largest = tasks_and_rows(found)
+    assert tasks == 13 and rows == 1_200_000 and largest < 110_000
+    assert found.where("active_count = 2 AND mean_discount_pct = 15 AND min_promotion_id = 1").count() == 1_200_000
