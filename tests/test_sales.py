@@ -90,3 +90,11 @@ def test_active_promotions_keep_to_bounded_tasks(spark, many_sales):
     tasks, rows, largest = tasks_and_rows(found)
     assert tasks == 13 and rows == 1_200_000 and largest < 110_000
     assert found.where("active_count = 2 AND mean_discount_pct = 15 AND min_promotion_id = 1").count() == 1_200_000
+
+
+def test_average_ticket_prices_lines_in_bounded_tasks(spark, many_sales):
+    spark.range(7).select(F.col("id").alias("price_id"), F.col("id").alias("product_id"), F.lit("2023-01-01").cast("date").alias(
+        "effective_date"), F.lit(3.0).alias("price"), F.lit(1.0).alias("cost")).write.parquet(f"{many_sales}/price_history.parquet")
+    tasks, rows, largest = tasks_and_rows(S.sale_price_asof(spark, many_sales))
+    assert tasks == 13 and rows == 1_200_000 and largest < 110_000
+    assert [tuple(r) for r in S.average_ticket(spark, many_sales).collect()] == [(1, 1, 7_200_000.0, 1_200_000, 6.0)]
