@@ -98,3 +98,8 @@ def test_average_ticket_prices_lines_in_bounded_tasks(spark, many_sales):
     tasks, rows, largest = tasks_and_rows(S.sale_price_asof(spark, many_sales))
     assert tasks == 13 and rows == 1_200_000 and largest < 110_000
     assert [tuple(r) for r in S.average_ticket(spark, many_sales).collect()] == [(1, 1, 7_200_000.0, 1_200_000, 6.0)]
+
+
+def test_sales_fact_load_keeps_to_bounded_tasks(spark, many_sales):
+    tasks, rows, largest = tasks_and_rows(S.sales_fact_load(spark, many_sales))
+    assert tasks == 13 and rows == 1_200_000 and largest < 110_000
