@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.scalar import tokens, without_words
 from ..operators.joins import fits_broadcast
 from ..session import read_table
+from .contact_centre import distinct_cases
 
 # Default stop words (English and Spanish function words common in comments).
 STOP_WORDS = ("a", "an", "and", "the", "to", "of", "my", "was", "is", "in",
@@ -30,7 +31,7 @@ ISSUE_TAXONOMY = {
 
 
 def commented_cases(spark: SparkSession, base: str) -> DataFrame:
-    cases = read_table(spark, base, "cases").dropDuplicates(["case_id"])
+    cases = distinct_cases(read_table(spark, base, "cases"))
     return cases.filter(F.col("comment").isNotNull())
 
 

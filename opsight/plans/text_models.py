@@ -20,6 +20,7 @@ from ..functions.scalar import tokens, without_words
 from ..operators.models import fold_of, multiclass_report, stratified_split
 from ..session import read_table, scratch_path, ship_package
 from .comments import STOP_WORDS, commented_cases, vocabulary
+from .contact_centre import distinct_cases
 
 LABELS = ("negative", "neutral", "positive")
 NB_ALPHAS = (0.05, 0.1, 0.5, 1.0)
@@ -246,7 +247,7 @@ def polarity_scores(df: DataFrame, key: str, text: str, model=None, cutoff: floa
 def comment_polarity_scoring(spark: SparkSession, base: str, model=None) -> DataFrame:
     """Caller-supplied binary sentiment model over comments, turned into signed polarity."""
     ship_package(spark)
-    cases = read_table(spark, base, "cases").dropDuplicates(["case_id"])
+    cases = distinct_cases(read_table(spark, base, "cases"))
     return polarity_scores(cases, "case_id", "comment", model)
 
 

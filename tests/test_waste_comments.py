@@ -60,3 +60,18 @@ def test_codes_unique_and_rerun_assigns_nothing(spark, sf001):
     cur = W.current_versions(rec).drop("code").join(out.select("record_id", "code"), "record_id")
     again = W.assign_codes_frame(cur)
     assert again.filter(F.col("assigned")).count() == 0
+
+
+def test_comment_weights_read_cases_in_bounded_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # comments made up for the test; every thousandth case comes twice
+    cases = spark.range(500_000, numPartitions=2).select(
+        F.concat(F.lit("c"), "id").alias("case_id"), F.when(F.col("id") % 2 == 0, "late parcel").otherwise("late").alias("comment"))
+    cases.union(cases.limit(500)).write.parquet(f"{tmp_path}/cases.parquet")
+    found = T.commented_cases(spark, str(tmp_path))
+    sizes = [r[0] for r in found.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert found.rdd.getNumPartitions() == 11 and sum(sizes) == 500_000 and max(sizes) < 55_000
+    weights = T.comment_tfidf(spark, str(tmp_path)).groupBy("term", "n", "tf", "tfidf").count()
+    assert sorted(tuple(r) for r in weights.collect()) == [
+        ("late", 1, 0.5, 0.0, 250_000), ("late", 1, 1.0, 0.0, 250_000), ("parcel", 1, 0.5, 0.5, 250_000)]
