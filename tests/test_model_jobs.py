@@ -137,3 +137,9 @@ def test_cluster_quality_of_applications_by_direct_computation(spark, base):
         width.append((b - a) / max(a, b) if (c == c[i]).sum() > 1 else 0)
     r = got["applications"]
     assert r.members == len(x) and np.allclose([r.silhouette, r.davies_bouldin, r.mean_squared_distance], [np.mean(width), np.mean(worst), far])
+
+
+def test_promoter_forest_holds_few_cases_in_one_partition(spark, sf001):
+    from opsight.plans.contact_models import promoter_forest
+
+    assert promoter_forest(spark, sf001).rdd.getNumPartitions() == 1

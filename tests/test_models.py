@@ -140,3 +140,11 @@ def test_clusters_of_few_rows_are_sought_in_one_task(spark):
     apart = found.toPandas()
     want = sum(((apart[c] - apart["cluster"].map(lambda i: centres[i][j])) ** 2).mean() for j, c in enumerate(columns))
     assert abs(quality["mean_squared_distance"] - want) < 1e-9
+
+
+def test_compact_rows_grow_once_every_core_is_busy(spark):
+    from opsight.operators.models import compact
+
+    cores = spark.sparkContext.defaultParallelism
+    held = lambda n: compact(spark.range(n, numPartitions=40), rows=100).rdd.getNumPartitions()
+    assert [held(50), held(250), held(cores * 300), held(cores * 2000)] == [1, 3, cores, 2 * cores]
