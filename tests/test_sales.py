@@ -103,3 +103,16 @@ def test_average_ticket_prices_lines_in_bounded_tasks(spark, many_sales):
 def test_sales_fact_load_keeps_to_bounded_tasks(spark, many_sales):
     tasks, rows, largest = tasks_and_rows(S.sales_fact_load(spark, many_sales))
     assert tasks == 13 and rows == 1_200_000 and largest < 110_000
+
+
+def test_customer_profile_discounts_lines_in_bounded_tasks(spark, many_sales):
+    from opsight.plans.sales_common import priced_lines, with_line_discount
+
+    prices = spark.sql("SELECT id AS price_id, id AS product_id, DATE'2023-01-01' AS effective_date, 3D AS price, 1D AS cost FROM range(7)")
+    promotions = spark.sql("SELECT 1L AS promotion_id, 50 AS discount_pct, DATE'2024-01-01' AS start_date, DATE'2024-01-31' AS end_date")
+    purchases = spark.read.parquet(f"{many_sales}/purchases.parquet")
+    tasks, rows, largest = tasks_and_rows(with_line_discount(priced_lines(sale_lines(purchases), prices), promotions))
+    assert tasks == 13 and rows == 1_200_000 and largest < 110_000
+    found = S.customer_profile_frame(purchases, spark.sql("SELECT id AS product_id, 'water' AS category FROM range(7)"), prices, promotions,
+                                     purchases.select("customer_id"))
+    assert found.where("tickets = 1200 AND revenue = 3600 AND discounted_pct = 100").count() == 1000
