@@ -148,3 +148,22 @@ def test_compact_rows_grow_once_every_core_is_busy(spark):
     cores = spark.sparkContext.defaultParallelism
     held = lambda n: compact(spark.range(n, numPartitions=40), rows=100).rdd.getNumPartitions()
     assert [held(50), held(250), held(cores * 300), held(cores * 2000)] == [1, 3, cores, 2 * cores]
+
+
+def test_several_cluster_counts_are_tried_at_a_time(spark, monkeypatch):
+    from threading import Barrier
+
+    from pyspark.ml.clustering import KMeans
+    from opsight.operators.models import sweep_k
+
+    both, fit = Barrier(2, timeout=60), KMeans.fit
+
+    def meet(self, rows):
+        both.wait()
+        return fit(self, rows)
+
+    monkeypatch.setattr(KMeans, "fit", meet)
+    df = spark.createDataFrame([(float(x),) for x in (0, 1, 10, 11)], "x double").cache()
+    costs = dict(sweep_k(df, ["x"], [1, 2, 4]))
+    assert {k: round(v, 6) for k, v in costs.items()} == {1: 101.0, 2: 1.0, 4: 0.0}
+    df.unpersist()
