@@ -143,3 +143,31 @@ def test_promoter_forest_holds_few_cases_in_one_partition(spark, sf001):
     from opsight.plans.contact_models import promoter_forest
 
     assert promoter_forest(spark, sf001).rdd.getNumPartitions() == 1
+
+
+def test_interval_forests_train_in_as_few_tasks_as_their_rows_need(spark, tmp_path, monkeypatch):
+    from pyspark.ml.tuning import CrossValidator
+    from pyspark.sql import functions as F
+    from opsight.plans.contact_models import interval_forest_drivers
+
+    class Seen(Exception):
+        pass
+
+    def fit(self, data):
+        raise Seen(data.rdd.getNumPartitions(), self.getEstimator().getCacheNodeIds())
+
+    counts = ("inflow", "closed", "headcount", "surveys_sent", "surveys_done", "positive", "neutral", "negative")
+    texts = ("sla_pct", "reopen_pct", "handle_time", "wait_time", "connected_hours")
+    rows = spark.range(40).select(
+        F.lit("North").alias("site"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
+        F.lit("08:00").alias("slot"), *[(F.col("id") % 7 + 5).cast("int").alias(c) for c in counts],
+        *[F.concat(F.col("id") % 9, F.lit(",5")).alias(c) for c in texts])
+    rows.write.parquet(str(tmp_path / "interval_stats.parquet"))
+    monkeypatch.setattr(CrossValidator, "fit", fit)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with pytest.raises(Seen) as seen:
+            interval_forest_drivers(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert seen.value.args == (1, True)
