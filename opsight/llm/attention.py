@@ -10,7 +10,9 @@ is context, the second half is scored, and so every subword is scored once.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -19,10 +21,18 @@ from .text_blocks import blocks, word_spans
 HALF = 16
 WIDTH = 16
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+OTHER_SPACE = re.compile(r"[^\S ]")
 CACHED_WORDS = 600_000
 _ENCODERS: dict[int, Subwords] = {}
 
 
+def opens_word(ranks: dict[bytes, int]) -> np.ndarray:
+    """For each subword id, and last the end of a text: does it begin with a space, as only the first one of a word does?"""
+    opens = np.zeros(len(ranks) + 1, dtype=bool)
+    opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
+    return opens
+
+
 class Subwords:
     """Subword ids of words, each word encoded with a space before it; frequent words are looked up."""
 
@@ -31,6 +41,7 @@ class Subwords:
 
         self.encoder = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = len(ranks)
+        self.opens = opens_word(ranks)
         self.clear()
 
     @classmethod
@@ -46,12 +57,18 @@ class Subwords:
         self.flat = np.full(1, self.end, np.int32)
 
     def _add(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        encoded = [self.encoder.encode_ordinary(" " + word.decode()) for word in words]
-        n, at = np.array([len(ids) for ids in encoded]), np.searchsorted(self.known, hashes)
+        line = " " + b" ".join(words).decode()
+        if OTHER_SPACE.search(line):
+            # Such a space could be cut together with the one before the next word.
+            ids = np.array([i for word in words for i in self.encoder.encode_ordinary(" " + word.decode())], np.int32)
+        else:
+            ids = np.array(self.encoder.encode_ordinary(line), np.int32)
+        first = np.flatnonzero(self.opens[ids])
+        n, at = np.diff(first, append=len(ids)), np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
-        self.first = np.insert(self.first, at, len(self.flat) + np.cumsum(n) - n)
+        self.first = np.insert(self.first, at, len(self.flat) + first)
         self.sizes = np.insert(self.sizes, at, n)
-        self.flat = np.concatenate([self.flat, np.array([i for ids in encoded for i in ids], dtype=np.int32)])
+        self.flat = np.concatenate([self.flat, ids])
 
     def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """(subword ids of all texts in lower case, each followed by the end; positions of the texts with the total)."""
@@ -73,16 +90,22 @@ class Subwords:
         return ids, np.concatenate([[0], until[offsets[1:] + np.arange(len(texts))]])
 
 
-def windows(slots: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(context slots, scored slots, which are real) of all windows; before a text lies slot ``start``."""
+def places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, place in it) of all windows."""
     per_text = -(-np.diff(offsets) // HALF)
     text = np.repeat(np.arange(len(per_text)), per_text)
-    first = offsets[text] + (np.arange(len(text)) - (np.cumsum(per_text) - per_text)[text]) * HALF
+    return text, np.arange(len(text)) - (np.cumsum(per_text) - per_text)[text]
+
+
+def windows(slots: np.ndarray, offsets: np.ndarray, start: int, text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(context slots, scored slots, which are real) of the windows at these places; before a text lies slot ``start``."""
+    first = offsets[text] + place * HALF
     at = first[:, None] + np.arange(-HALF - 1, HALF - 1)
-    context = np.where(at >= offsets[text][:, None], slots[np.clip(at, 0, len(slots) - 1)], start)
+    context = slots.take(at, mode="clip")
+    early = np.flatnonzero(place < 2)
+    context[early] = np.where(at[early] >= offsets[text[early]][:, None], context[early], start)
     at = first[:, None] + np.arange(HALF)
-    real = at < offsets[text + 1][:, None]
-    return context, slots[np.minimum(at, len(slots) - 1)], real
+    return context, slots.take(at, mode="clip"), at < offsets[text + 1][:, None]
 
 
 @dataclass
@@ -110,55 +133,65 @@ class Attention:
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         w = self.weights
-        return w["embed"] @ w["query"] / np.float32(WIDTH ** 0.5), w["embed"] @ w["key"], w["embed"] @ w["value"]
+        return w["embed"] @ w["query"] / np.float32(WIDTH ** 0.5), w["embed"] @ w["key"], self.values()
 
-    def choose(self, context: np.ndarray, tables: tuple, mask: np.ndarray) -> tuple:
-        """Weight of each kind of text at every scored position, with what led to it."""
-        query, key, value = tables
-        q, k, v = query[context[:, HALF:]], key[context], value[context]
+    def values(self) -> np.ndarray:
+        """What each slot says for each kind of text, and a one that adds up the attention."""
+        said = self.weights["embed"] @ (self.weights["value"] @ self.weights["out"])
+        return np.concatenate([said, np.ones((len(said), 1), np.float32)], axis=1)
+
+    def choose(self, q: np.ndarray, k: np.ndarray, v: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(weight of each kind of text, attention before it is divided by its sum, what it gathers, the sum) at every scored position."""
         a = q @ k.transpose(0, 2, 1)
         a += mask
-        np.clip(a, None, 30, out=a)
-        np.exp(a, out=a)
-        a /= a.sum(2, keepdims=True) + np.float32(1e-9)
+        np.exp(np.minimum(a, 30, out=a), out=a)
         c = a @ v
-        z = c @ self.weights["out"] + self.weights["bias"]
-        z = np.exp(z - z.max(2, keepdims=True))
-        return z / z.sum(2, keepdims=True), q, k, v, a, c
+        total = c[:, :, -1:] + np.float32(1e-9)
+        c = c[:, :, :-1] / total
+        z = c + self.weights["bias"]
+        z -= reduce(np.maximum, z.transpose(2, 0, 1))[:, :, None]
+        np.exp(z, out=z)
+        z /= (z @ np.ones(z.shape[2], np.float32))[:, :, None]
+        return z, a, c, total
 
     def mixed(self, context: np.ndarray, given: np.ndarray, tables: tuple, mask: np.ndarray) -> np.ndarray:
-        """Probability of every scored slot; ``tables`` as for ``choose``, the values with a column of ones."""
+        """Probability of every scored slot; ``tables`` as from ``tables``."""
         query, key, value = tables
-        a = query.take(context[:, HALF:], axis=0) @ key.take(context, axis=0).transpose(0, 2, 1)
-        a += mask
-        np.exp(np.minimum(a, 30, out=a), out=a)
-        c = (a @ value.take(context, axis=0)).reshape(-1, WIDTH + 1)
-        z = (c[:, :WIDTH] / c[:, WIDTH:]) @ self.weights["out"] + self.weights["bias"]
-        np.exp(np.clip(z, -60, 60, out=z), out=z)
-        every = np.ones(z.shape[1], dtype=np.float32)
-        return ((z * given.reshape(z.shape)) @ every / (z @ every)).reshape(len(context), HALF)
+        z = self.choose(query.take(context[:, HALF:], axis=0), key.take(context, axis=0), value.take(context, axis=0), mask)[0]
+        z *= given
+        return z @ np.ones(z.shape[2], np.float32)
 
     def learn(self, context: np.ndarray, given: np.ndarray, real: np.ndarray, memory: dict, rate: float = 0.01) -> None:
-        """One Adam step; ``given`` has each kind's probability of the scored slots."""
-        w = self.weights
-        g, q, k, v, a, c = self.choose(context, self.tables(), self.mask())
+        """One Adam step; ``given`` has each kind's probability of the scored slots.
+
+        Slopes are summed by slot before they go through the projections, which all positions of a slot share.
+        """
+        w, slots = self.weights, len(self.weights["embed"])
+        query, key, value = self.tables()
+        scored = context[:, HALF:]
+        q, k, v = query.take(scored, axis=0), key.take(context, axis=0), value.take(context, axis=0)
+        g, a, c, total = self.choose(q, k, v, self.mask())
         after = g * given
-        dz = (g - after / (after.sum(2, keepdims=True) + 1e-30)) * real[:, :, None] / np.float32(max(1, real.sum()))
-        dc = dz @ w["out"].T
-        da = dc @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(2, keepdims=True))
+        after /= (after @ np.ones(after.shape[2], np.float32))[:, :, None] + np.float32(1e-30)
+        dz = (g - after) * (real / np.float32(max(1, real.sum())))[:, :, None]
+        part = np.concatenate([dz, -(dz * c) @ np.ones((c.shape[2], 1), np.float32)], axis=2) / total
+        ds = part @ v.transpose(0, 2, 1)
+        ds *= a
+
+        def by_slot(at, slope):
+            columns = slope.transpose(1, 0, 2).astype(np.float64, order="C").reshape(slope.shape[1], -1)
+            return np.stack([np.bincount(at, weights=column, minlength=slots) for column in columns], axis=1)
+
+        every = context.ravel()
+        dq = by_slot(scored.ravel(), k.transpose(0, 2, 1) @ ds.transpose(0, 2, 1)) / WIDTH ** 0.5
+        dk = by_slot(every, q.transpose(0, 2, 1) @ ds)
+        dv = by_slot(every, part[:, :, :-1].transpose(0, 2, 1) @ a)
         back = np.arange(HALF, 2 * HALF)[:, None] - np.arange(2 * HALF)[None, :]
-        dq, dk, dv = ds @ k / np.float32(WIDTH ** 0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc
-        flat = lambda x: x.reshape(-1, x.shape[-1])
-        e, eq = w["embed"][context], w["embed"][context[:, HALF:]]
-        de = dk @ w["key"].T + dv @ w["value"].T
-        de[:, HALF:] += dq @ w["query"].T
-        embed = np.stack([np.bincount(context.ravel(), weights=column, minlength=len(w["embed"]))
-                          for column in flat(de).T], axis=1)
         near = np.bincount(np.maximum(back, 0).ravel(), weights=np.where(back >= 0, ds.sum(0), 0).ravel(),
                            minlength=2 * HALF)
-        slopes = {"embed": embed, "query": flat(eq).T @ flat(dq), "key": flat(e).T @ flat(dk),
-                  "value": flat(e).T @ flat(dv), "near": near, "out": flat(c).T @ flat(dz), "bias": dz.sum((0, 1))}
+        e = w["embed"].T
+        slopes = {"embed": dq @ w["query"].T + dk @ w["key"].T + dv @ (w["value"] @ w["out"]).T, "query": e @ dq, "key": e @ dk,
+                  "value": e @ dv @ w["out"].T, "near": near, "out": w["value"].T @ (e @ dv), "bias": dz.sum((0, 1))}
         t = memory["t"] = memory.get("t", 0) + 1
         for name, slope in slopes.items():
             m, s = memory.get(name, (0.0, 0.0))
@@ -190,17 +223,16 @@ class LanguageModel:
 
     def score(self, texts: list[bytes | None], subwords: Subwords, attention: Attention) -> np.ndarray:
         """log10 probability of each whole text with its end."""
-        out, (query, key, value), mask = np.zeros(len(texts)), attention.tables(), attention.mask()
-        tables = query, key, np.concatenate([value, np.ones((len(value), 1), np.float32)], axis=1)
+        out, tables, mask = np.zeros(len(texts)), attention.tables(), attention.mask()
         for a, b in blocks(texts):
             ids, offsets = subwords(texts[a:b])
-            context, scored, real = windows(self.slot_of[ids], offsets, self.start)
+            text, place = places(offsets)
+            context, scored, real = windows(self.slot_of[ids], offsets, self.start, text, place)
             logs = np.zeros(len(context))
-            for low in range(0, len(context), 1024):
-                part = slice(low, low + 1024)
+            for low in range(0, len(context), 512):
+                part = slice(low, low + 512)
                 p = attention.mixed(context[part], self.given(context[part], scored[part]), tables, mask)
                 logs[part] = np.where(real[part], np.log10(p), 0).sum(1, dtype=np.float64)
-            text = np.repeat(np.arange(b - a), -(-np.diff(offsets) // HALF))
             rare = self.rare[ids].astype(np.float64)
             out[a:b] = np.bincount(text, weights=logs, minlength=b - a) + np.add.reduceat(rare, offsets[:-1])
         return out

@@ -28,13 +28,21 @@ SENT = "home long, bucket long, keys binary, extra binary"
 REPLY = "to_home long, bucket long, keys binary, extra binary"
 
 
-def group_counts(docs: DataFrame, text: str) -> tuple[int, int]:
-    """Numbers of homes and buckets for the text of a table."""
-    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+def text_bytes(docs: DataFrame, text: str) -> int:
+    return docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+
+
+def counts_for(size: int) -> tuple[int, int]:
+    """Numbers of homes and buckets for so many bytes of text."""
     parts = math.ceil(size / HOME_BYTES)
     return max(MIN_HOMES, parts), max(MIN_BUCKETS, parts)
 
 
+def group_counts(docs: DataFrame, text: str) -> tuple[int, int]:
+    """Numbers of homes and buckets for the text of a table."""
+    return counts_for(text_bytes(docs, text))
+
+
 def shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Keys with a quotient of 32 bits, for exchanges that may take a few different fingerprints for one.
 
@@ -63,6 +71,15 @@ def at_home(docs: DataFrame, key: str, text: str, homes: int) -> DataFrame:
         "home", F.pmod(F.xxhash64("doc_id", "text"), F.lit(homes)))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes first, all highest last, as for the keys: small numbers take little room once compressed."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _values(planes: bytes, dtype) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy(order="C").view(dtype).ravel()
+
+
 def _rows(name: str, groups: np.ndarray, keys: np.ndarray, extra: np.ndarray, other: tuple, buckets: int) -> pa.Table:
     """One packed row for each group number (already in order), with one more constant column."""
     present, first = np.unique(groups, return_index=True)
@@ -70,7 +87,7 @@ def _rows(name: str, groups: np.ndarray, keys: np.ndarray, extra: np.ndarray, ot
     quotients = keys // np.uint64(buckets)
     return pa.table({name: pa.array(present, pa.int64()), other[0]: pa.array([other[1]] * len(present), pa.int64()),
                      "keys": pa.array([_packed(quotients[a:b]) for a, b in zip(first, ends)], pa.binary()),
-                     "extra": pa.array([extra[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+                     "extra": pa.array([_planes(extra[a:b]) for a, b in zip(first, ends)], pa.binary())})
 
 
 def pack(home: int, keys: np.ndarray, extra: np.ndarray, buckets: int) -> pa.Table:
@@ -90,7 +107,7 @@ def unpack(table: pa.Table, group: str, dtype, buckets: int) -> tuple[np.ndarray
     bucket = np.repeat(np.asarray(table["bucket"].to_pylist(), dtype=np.uint64), sizes)
     return (np.repeat(np.asarray(table[group].to_pylist(), dtype=np.int64), sizes),
             quotients * np.uint64(buckets) + bucket,
-            np.frombuffer(b"".join(table["extra"].to_pylist()), dtype=dtype))
+            np.concatenate([np.zeros(0, dtype), *[_values(x, dtype) for x in table["extra"].to_pylist()]]))
 
 
 def reply(bucket: int, homes: np.ndarray, keys: np.ndarray, extra: np.ndarray, buckets: int) -> pa.Table:
